@@ -217,3 +217,31 @@ def fact_achievement_all_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def console_genre_summary(spark: SparkSession, root: str) -> DataFrame:
     return FeedWarehouse(spark, root).console_genre_summary
+
+
+# Layer jobs over the feed tables, which stand in for the bronze layer.
+
+BRONZE_STAND_INS = {
+    "games_titles": "games",
+    "achievements": "achievements",
+    "achievements_history": "unlocks",
+    "players": "players",
+    "games_prices": "price_quotes",
+    "purchased_games": "libraries",
+}
+
+
+def silver_load(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the feed tables into the six silver tables; one row count per table."""
+    from lootlake.plans import layers
+
+    bronze = {table: read_table(spark, root, feed) for table, feed in BRONZE_STAND_INS.items()}
+    return layers.silver_load(spark, layers.Warehouse(spark), bronze, source="source")
+
+
+def gold_load(spark: SparkSession, root: str) -> DataFrame:
+    """Silver from the feed tables, then the fourteen gold relations; one row count each."""
+    from lootlake.plans import layers
+
+    silver_load(spark, root)
+    return layers.gold_load(spark, layers.Warehouse(spark))

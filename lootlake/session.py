@@ -10,8 +10,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Reliable checkpoints survive the loss of executors, so operators that must
     read the same rows twice (dense keys, iterative graph jobs) cut their
-    lineage there.  The setting belongs to the session; this library never
-    invents one.
+    lineage there.  The setting belongs to the session; only a local session
+    that names none gets a fresh folder of its own.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
@@ -19,6 +19,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session (tests, a laptop) gets its own folder; a cluster
+        # must name a shared one.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lootlake-ckpt-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "No checkpoint directory: set spark.checkpoint.dir (a shared, "
