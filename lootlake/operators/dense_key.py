@@ -46,17 +46,17 @@ def with_dense_key(
     stable = ordered.checkpoint(eager=True)
 
     positioned = stable.withColumns(
-        {"_range": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
+        {"_dk_range": F.spark_partition_id(), "_dk_row": F.monotonically_increasing_id()}
     )
-    counts = positioned.groupBy("_range").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
+    counts = positioned.groupBy("_dk_range").agg(
+        F.count(F.lit(1)).alias("_dk_rows"), F.min("_dk_row").alias("_dk_first")
     )
     # One row per range; the window spans at most `ranges` rows.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_dk_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_range", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+        "_dk_range", "_dk_first", F.coalesce(F.sum("_dk_rows").over(before), F.lit(0)).alias("_dk_offset")
     )
-    keyed = positioned.join(F.broadcast(offsets), "_range").withColumn(
-        key, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    keyed = positioned.join(F.broadcast(offsets), "_dk_range").withColumn(
+        key, (F.col("_dk_offset") + F.col("_dk_row") - F.col("_dk_first") + 1).cast("bigint")
     )
-    return keyed.drop("_range", "_pos", "_first", "_offset")
+    return keyed.drop("_dk_range", "_dk_row", "_dk_first", "_dk_offset")

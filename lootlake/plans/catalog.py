@@ -124,3 +124,22 @@ def price_at(events: DataFrame, ranges: DataFrame, at: str) -> DataFrame:
     return as_of_join(
         events, ranges.select("console", "gameid", "price", "start_date", "end_date"), ["console", "gameid"], at
     )
+
+
+def studio_components(silver_games: DataFrame) -> DataFrame:
+    """Clusters of games linked through shared developer or publisher names, across consoles.
+
+    component_id is the smallest unique_gameid of the cluster; a game without
+    names is a cluster of its own.
+    """
+    from lootlake.operators.graph import connected_components
+
+    games = silver_games.select("unique_gameid").distinct()
+    names = silver_games.select(
+        "unique_gameid", F.explode(F.array_union("developers", "publishers")).alias("name")
+    ).where(F.col("name") != "N/A")
+    components = connected_components(games, names, "unique_gameid", "name")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return components.join(sizes, "component").select(
+        "unique_gameid", F.col("component").alias("component_id"), "component_size"
+    )

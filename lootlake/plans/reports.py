@@ -207,3 +207,7 @@ def unlock_quarantine(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark)
     wh.write("silver", "unlocks_clean", passing)
     return wh.write("silver", "unlocks_quarantine", failing)
+
+
+def studio_components(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.studio_components(silver.clean_games(_t(spark, root, "games")))

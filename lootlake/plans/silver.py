@@ -177,9 +177,10 @@ def clean_prices(quotes: DataFrame, source: str = "source") -> DataFrame:
     return price_ranges_columns(ranges)
 
 
-def price_ranges_columns(ranges: DataFrame) -> DataFrame:
+def price_ranges_columns(ranges: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Final columns of the price history from (console, gameid text, price, start, end)."""
     return ranges.select(
+        *keep,
         source_key("gameid", "console").alias("unique_gameid"),
         whole_number("gameid").alias("gameid"),
         F.col("console"),
