@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 # Text that starts with a calendar day written as YYYY-MM-DD.
 DAY_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-# The three accepted spellings of an instant: day and time, ISO with T and Z,
-# or a bare day meaning midnight.
+# An instant written as day and time; the ISO form with T and Z and a bare
+# day (midnight) are rewritten to it first.
 DAY_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
-DAY_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An unsigned decimal number such as 9, 9.9 or 19.99.
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 WHOLE_NUMBER = r"^[0-9]+\z"
@@ -35,22 +33,42 @@ def day_of(text: Column | str) -> Column:
     `2024-02-30` give NULL.
     """
     t = _col(text)
-    return F.when(t.rlike(DAY_PREFIX), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    # The guard leaves exactly `dddd-dd-dd`, which the cast reads as a day or,
+    # for impossible days, NULL.
+    return F.when(t.rlike(DAY_PREFIX), F.substring(t, 1, 10).try_cast("date"))
 
 
-def wall_clock_time(text: Column | str) -> Column:
-    """A zone-less timestamp from one of the three accepted spellings, else NULL."""
+def timestamp_text(text: Column | str) -> Column:
+    """The accepted spellings of an instant rewritten to `YYYY-MM-DD HH:MM:SS`, else NULL.
+
+    `YYYY-MM-DDTHH:MM:SSZ` loses its T and Z and a bare day becomes midnight.
+    Other text is NULL.  Kept separate from `parse_timestamp_text` so a
+    query can compute it once per row in its own projection.
+    """
     t = _col(text)
+    n = F.length(t)
+    normal = (
+        F.when((n == 19) & (F.substring(t, 11, 1) == " "), t)
+        .when(
+            (n == 20) & (F.substring(t, 11, 1) == "T") & (F.substring(t, 20, 1) == "Z"),
+            F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8)),
+        )
+        .when(n == 10, F.concat(t, F.lit(" 00:00:00")))
+    )
+    return F.when(normal.rlike(DAY_TIME), normal)
 
-    def part(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).cast("int")
 
-    timed = F.when(
-        (part(12, 2) < 24) & (part(15, 2) < 60) & (part(18, 2) < 60),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
-    )
-    midnight = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(t.rlike(DAY_TIME) | t.rlike(ISO_UTC), timed).when(t.rlike(DAY_ONLY), midnight)
+def parse_timestamp_text(normal: Column | str) -> Column:
+    """A zone-less timestamp from `YYYY-MM-DD HH:MM:SS` text (see `timestamp_text`).
+
+    Impossible days and times (2024-02-30, 25:00:00) give NULL.
+    """
+    return _col(normal).try_cast("timestamp_ntz")
+
+
+def wall_clock_time(text: Column | str) -> Column:
+    """A zone-less timestamp from one of the three accepted spellings, else NULL."""
+    return parse_timestamp_text(timestamp_text(text))
 
 
 def plain_decimal(text: Column | str, precision: int = 12, scale: int = 2) -> Column:

@@ -14,35 +14,30 @@ key is not defined, exactly as for `row_number`.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlake.session import checkpoint_dir
 
-# Target rows per range: large enough that the per-range bookkeeping is tiny,
-# small enough that one range sorts comfortably in one task's memory.
-ROWS_PER_RANGE = 4_000_000
-
-
 def with_dense_key(
     df: DataFrame,
     order: list[Column | str],
     key: str,
-    rows_per_range: int = ROWS_PER_RANGE,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add column `key` = 1..N following `order` (ascending, NULLs first unless stated).
 
-    The input is read twice (count, then the range shuffle), so it must be
-    deterministic.  The result is cut from its lineage with a reliable
-    checkpoint, which keeps keys stable between reads of the returned frame.
+    The number of ranges is `ranges`, or by default the session's shuffle
+    partitioning, which adaptive execution may coalesce (merging neighbouring
+    ranges keeps the order).  The input is read twice (Spark samples the cut
+    points, then shuffles), so it must be deterministic.  The result is cut
+    from its lineage with a reliable checkpoint, which keeps keys stable
+    between reads of the returned frame.
     """
     checkpoint_dir(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    rows = df.count()
-    ranges = max(1, math.ceil(rows / rows_per_range))
-    ordered = df.repartitionByRange(ranges, *order_cols).sortWithinPartitions(*order_cols)
+    by_range = df.repartitionByRange(ranges, *order_cols) if ranges else df.repartitionByRange(*order_cols)
+    ordered = by_range.sortWithinPartitions(*order_cols)
     stable = ordered.checkpoint(eager=True)
 
     positioned = stable.withColumns(
@@ -51,7 +46,7 @@ def with_dense_key(
     counts = positioned.groupBy("_dk_range").agg(
         F.count(F.lit(1)).alias("_dk_rows"), F.min("_dk_row").alias("_dk_first")
     )
-    # One row per range; the window spans at most `ranges` rows.
+    # One row per range; the window spans only as many rows as there are ranges.
     before = Window.orderBy("_dk_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_dk_range", "_dk_first", F.coalesce(F.sum("_dk_rows").over(before), F.lit(0)).alias("_dk_offset")

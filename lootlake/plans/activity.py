@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlake.functions import day_of, prefix_before, wall_clock_time, whole_number
+from lootlake.functions import day_of, prefix_before, whole_number
+from lootlake.functions.parse import parse_timestamp_text, timestamp_text
 from lootlake.operators.history import as_of_join, latest_by_key
 from lootlake.operators.ranking import top_n, top_ranked
 
@@ -30,15 +31,23 @@ def typed_unlocks(unlocks: DataFrame, distinct_rows: bool = False) -> DataFrame:
     With `distinct_rows`, rows identical in all raw columns count once.
     """
     rows = unlocks.dropDuplicates(RAW_UNLOCK_COLUMNS) if distinct_rows else unlocks
-    game = prefix_before("achievementid")
-    return rows.select(
+    # Two projections: the rewritten time text is computed once per row.
+    staged = rows.select(
         F.col("source").alias("console"),
         whole_number("playerid").alias("playerid"),
         F.col("achievementid"),
-        game.alias("game"),
-        whole_number(game).alias("gameid"),
+        prefix_before("achievementid").alias("game"),
         day_of("date_acquired").alias("day"),
-        wall_clock_time("date_acquired").alias("at"),
+        timestamp_text("date_acquired").alias("_time_text"),
+    )
+    return staged.select(
+        "console",
+        "playerid",
+        "achievementid",
+        "game",
+        whole_number("game").alias("gameid"),
+        "day",
+        parse_timestamp_text("_time_text").alias("at"),
     )
 
 
@@ -174,44 +183,54 @@ def unlock_streaks(unlocks: DataFrame) -> DataFrame:
 def player_sessions(unlocks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per player: a new one starts after more than `gap_seconds` without an unlock.
 
-    Rows are ordered inside (player, hour) slices, never across all of a
-    player's rows at once.  The last unlock time of the previous active hour
-    (one row per active hour in its window) links slices, and the start of a
-    session running on from an earlier hour is carried forward the same way.
+    Unlocks are ordered inside (player, hour) slices, so a very active player
+    is spread over many tasks.  One window pass over the slices finds the gaps
+    inside each hour; a per-hour summary (one row per active hour of a player,
+    so bounded by the calendar) links each hour to the one before it and
+    carries the start of a session that runs on across hours.  The summary
+    is joined back on the slice key, which the events are already
+    partitioned by.
     """
     t = typed_unlocks(unlocks, distinct_rows=True).where(
         F.col("playerid").isNotNull() & F.col("at").isNotNull()
     )
     t = t.withColumn("_hour", F.date_trunc("hour", "at"))
     player = ["console", "playerid"]
-    in_hour = Window.partitionBy(*player, "_hour").orderBy("at")
-    hours = t.groupBy(*player, "_hour").agg(F.max("at").alias("_last"))
-    by_hour = Window.partitionBy(*player).orderBy("_hour")
-    hours = hours.withColumn("_prev_last", F.lag("_last").over(by_hour))
-
-    long_gap = F.col("at") > F.col("_prev") + F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    marked = (
-        t.withColumn("_prev_in_hour", F.lag("at").over(in_hour))
-        .join(hours, [*player, "_hour"])
-        .withColumn("_prev", F.coalesce("_prev_in_hour", "_prev_last"))
-        .withColumn("_starts", F.col("_prev").isNull() | long_gap)
-    )
-    upto = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn(
-        "_open_start", F.max(F.when(F.col("_starts"), F.col("at"))).over(upto)
-    )
-    # Latest session start of each hour, carried into later hours.
-    hour_starts = marked.groupBy(*player, "_hour").agg(
-        F.max(F.when(F.col("_starts"), F.col("at"))).alias("_hour_start")
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    slice_ = Window.partitionBy(*player, "_hour")
+    in_hour = slice_.orderBy("at")
+    whole_hour = slice_.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    prev = F.lag("at").over(in_hour)
+    events = t.withColumn("_inner_start", prev.isNotNull() & (F.col("at") > prev + gap))
+    inner_start_at = F.when(F.col("_inner_start"), F.col("at"))
+    events = events.withColumns(
+        {
+            "_run_start": F.max(inner_start_at).over(so_far),
+            "_hour_first": F.min("at").over(whole_hour),
+            "_hour_last": F.max("at").over(whole_hour),
+            "_hour_inner_start": F.max(inner_start_at).over(whole_hour),
+        }
+    )
+    hours = events.groupBy(*player, "_hour").agg(
+        F.first("_hour_first").alias("_first"),
+        F.first("_hour_last").alias("_last"),
+        F.first("_hour_inner_start").alias("_inner"),
     )
-    before = by_hour.rowsBetween(Window.unboundedPreceding, -1)
-    carried = hour_starts.withColumn("_carried", F.max("_hour_start").over(before)).select(
-        *player, "_hour", "_carried"
-    )
-    sessions = marked.join(carried, [*player, "_hour"]).withColumn(
-        "session_start", F.coalesce("_open_start", "_carried")
-    )
-    return sessions.groupBy(*player, "session_start").agg(
+    by_hour = Window.partitionBy(*player).orderBy("_hour")
+    prev_last = F.lag("_last").over(by_hour)
+    hours = hours.withColumn("_opens", prev_last.isNull() | (F.col("_first") > prev_last + gap))
+    hours = hours.withColumn(
+        "_latest_start", F.coalesce("_inner", F.when(F.col("_opens"), F.col("_first")))
+    ).withColumn(
+        "_carried", F.max("_latest_start").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    linked = events.join(hours.select(*player, "_hour", "_opens", "_carried"), [*player, "_hour"])
+    start = F.coalesce(
+        "_run_start", F.when(F.col("_opens"), F.col("_hour_first")), F.col("_carried")
+    )
+    return linked.withColumn("session_start", start).groupBy(*player, "session_start").agg(
         F.max("at").alias("session_end"),
         F.count(F.lit(1)).alias("unlocks"),
         F.count_distinct("achievementid").alias("achievements"),

@@ -107,10 +107,10 @@ def dim_games(keyed_games: DataFrame) -> DataFrame:
     return dim_games_with_arrays(keyed_games).select(*GAME_COLUMNS)
 
 
-def dim_players(silver_players: DataFrame, silver_libraries: DataFrame) -> DataFrame:
-    """Players left-joined to their library rows, with the number of owned games."""
+def player_rows(silver_players: DataFrame, silver_libraries: DataFrame) -> DataFrame:
+    """Players left-joined to their library rows (k matching rows give k rows), before keys."""
     owned = silver_libraries.select("unique_playerid", "no_purchased_games")
-    rows = silver_players.join(owned, "unique_playerid", "left").select(
+    return silver_players.join(owned, "unique_playerid", "left").select(
         "unique_playerid",
         whole_number("playerid").alias("playerid"),
         "nickname",
@@ -118,6 +118,11 @@ def dim_players(silver_players: DataFrame, silver_libraries: DataFrame) -> DataF
         "console",
         F.coalesce("no_purchased_games", F.lit(0)).cast("int").alias("total_owned_games"),
     )
+
+
+def dim_players(silver_players: DataFrame, silver_libraries: DataFrame) -> DataFrame:
+    """Players left-joined to their library rows, with the number of owned games."""
+    rows = player_rows(silver_players, silver_libraries)
     keyed = with_dense_key(
         rows, ["unique_playerid", "nickname", "country", "total_owned_games"], "player_key"
     )
@@ -207,3 +212,65 @@ def console_genre_summary(fact: DataFrame, genre_bridge: DataFrame, genres: Data
         F.count_distinct("playerid").alias("players"),
         F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(22,2)").alias("total_price"),
     )
+
+
+def console_genre_summary_from_silver(
+    silver_unlocks: DataFrame,
+    players: DataFrame,
+    silver_games: DataFrame,
+    silver_achievements: DataFrame,
+    silver_prices: DataFrame,
+) -> DataFrame:
+    """The same report as `console_genre_summary`, computed without surrogate keys.
+
+    The fact has one row per unlock and combination of matching player, game
+    and achievement rows (and in-force price ranges), so each unlock is
+    weighted by the number of matching rows of each dimension instead of
+    being fanned out.  Unlocks are reduced step by step (per player and day,
+    per player and game) with partial aggregates before they meet the
+    genres, and no key numbering or checkpoint is needed.  `players` are the
+    player rows of `player_rows`.
+    """
+    events = silver_unlocks.select(
+        "console",
+        "playerid",
+        "achievementid",
+        F.col("date_acquired").alias("day"),
+        whole_number(prefix_before("achievementid")).alias("gameid"),
+    ).groupBy("console", "gameid", "achievementid", "playerid", "day").agg(F.count(F.lit(1)).alias("_c"))
+    n_players = players.groupBy("console", "playerid").agg(F.count(F.lit(1)).alias("_np"))
+    n_achievements = silver_achievements.groupBy("console", "achievementid").agg(F.count(F.lit(1)).alias("_na"))
+    weighted = (
+        events.join(n_achievements, ["console", "achievementid"])
+        .join(n_players, ["console", "playerid"])
+        .groupBy("console", "gameid", "playerid", "day")
+        .agg(F.sum(F.col("_c") * F.col("_np") * F.col("_na")).alias("_w"))
+    )
+    days = weighted.select("console", "gameid", "day").distinct()
+    ranges = silver_prices.select("console", "gameid", "price", "start_date", "end_date")
+    in_force = as_of_join(days, ranges, ["console", "gameid"], "day").groupBy("console", "gameid", "day").agg(
+        F.count("price").alias("_m"), F.sum("price").alias("_s")
+    )
+    per_player = (
+        weighted.join(in_force, ["console", "gameid", "day"], "left")
+        .groupBy("console", "gameid", "playerid")
+        .agg(
+            F.sum(F.col("_w") * F.greatest(F.coalesce("_m", F.lit(0)), F.lit(1))).alias("unlocks"),
+            F.sum(F.col("_w") * F.coalesce("_s", F.lit(0))).alias("price"),
+        )
+    )
+    genre_rows = (
+        silver_games.select(
+            F.col("platform").alias("console"),
+            whole_number("gameid").alias("gameid"),
+            F.explode(F.array_distinct("genres")).alias("genre"),
+        )
+        .groupBy("console", "gameid", "genre")
+        .agg(F.count(F.lit(1)).alias("_r"))
+    )
+    tagged = per_player.join(genre_rows, ["console", "gameid"])
+    return tagged.groupBy("console", "genre").agg(
+        F.sum(F.col("unlocks") * F.col("_r")).cast("bigint").alias("unlocks"),
+        F.count_distinct("playerid").alias("players"),
+        F.sum(F.col("price") * F.col("_r")).cast("decimal(22,2)").alias("total_price"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions import day_of, parse_id_list, whole_number
+from lootlake.session import checkpoint_dir
 
 # Key columns of each feed, as raw text.
 FEED_KEYS = {
@@ -173,7 +174,9 @@ def quarantine_unlocks(
         .when(F.col("_known_player").isNull(), "unknown_player")
         .when(F.col(order) > F.col("_first"), "duplicate")
     )
-    tagged = checked.withColumn("reason", reason)
+    # Both outputs come from one evaluation of the checks.
+    checkpoint_dir(unlocks.sparkSession)
+    tagged = checked.withColumn("reason", reason).checkpoint()
     passing = tagged.where(F.col("reason").isNull()).select(*raw)
     failing = tagged.where(F.col("reason").isNotNull()).select(*raw, "reason")
     return passing, failing

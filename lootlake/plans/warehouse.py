@@ -109,6 +109,16 @@ class FeedWarehouse:
 
     @cached_property
     def console_genre_summary(self) -> DataFrame:
+        return gold.console_genre_summary_from_silver(
+            self.unlocks,
+            gold.player_rows(self.players, self.libraries),
+            self.games,
+            self.achievements,
+            self.prices,
+        )
+
+    @cached_property
+    def console_genre_summary_from_star(self) -> DataFrame:
         return gold.console_genre_summary(
             self.fact_rows(), self.bridge("genres"), self.value_dimension("genres")
         )

@@ -26,7 +26,7 @@ def test_dense_key_equals_global_row_number_across_ranges(spark):
     data = [(random.choice(["a", "b", None]), random.randint(0, 50)) for _ in range(3000)]
     df = spark.createDataFrame(data, "s string, n int").repartition(7)
     # Small ranges force many range partitions.
-    keyed = with_dense_key(df, [F.col("s").asc_nulls_first(), "n"], "key", rows_per_range=100)
+    keyed = with_dense_key(df, [F.col("s").asc_nulls_first(), "n"], "key", ranges=23)
     got = sorted((r.key, r.s, r.n) for r in keyed.collect())
     assert [k for k, _, _ in got] == list(range(1, 3001))
     expected = sorted(data, key=lambda r: ((r[0] is not None), r[0] or "", r[1]))

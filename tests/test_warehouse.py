@@ -42,3 +42,11 @@ def test_relation_matches_reference_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
     df = getattr(warehouse, name)(spark, root)
     assert_same(df, duck(root), CASES[name])
+
+
+def test_genre_summary_from_star_equals_direct_plan(spark, data_dir):
+    from tests.compare import rows_of_spark
+
+    w = warehouse.FeedWarehouse(spark, f"{data_dir}/odd")
+    cols = ["console", "genre", "unlocks", "players", "total_price"]
+    assert rows_of_spark(w.console_genre_summary, cols) == rows_of_spark(w.console_genre_summary_from_star, cols)
