@@ -176,10 +176,12 @@ def fact_rows(
     events = number_unlocks(silver_unlocks).withColumn(
         "gameid", whole_number(prefix_before("achievementid"))
     )
+    # The game join comes last so the price lookup, on the same (console, gameid),
+    # reuses its partitioning instead of shuffling the fact again.
     matched = (
         events.join(achievements.select("console", "achievementid", "achievement_key"), ["console", "achievementid"])
-        .join(games.select("console", "gameid", "game_key"), ["console", "gameid"])
         .join(players.select("console", "playerid", "player_key"), ["console", "playerid"])
+        .join(games.select("console", "gameid", "game_key"), ["console", "gameid"])
     )
     ranges = prices.select("console", "gameid", "price_key", "price", "start_date", "end_date")
     if price_match == "in_force":
