@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lootlake.plans import gold, silver
@@ -71,6 +71,7 @@ class Warehouse:
         self.location = location
         self.schemas = {"bronze": bronze, "silver": silver, "gold": gold}
         self.fmt = fmt
+        self.counts: dict[tuple[str, str], int] = {}
 
     def name(self, layer: str, table: str) -> str:
         return f"{self.schemas[layer]}.{table}"
@@ -83,9 +84,12 @@ class Warehouse:
         return f"{root.rstrip('/')}/{schema}.db/{table}"
 
     def write(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Overwrite the table and record its row count, observed during the write itself."""
         ensure_schema(self.spark, self.schemas[layer])
         name = self.name(layer, table)
-        write_table(df, name, "overwrite", self.path(layer, table), self.fmt)
+        seen = Observation(f"rows_{layer}_{table}")
+        write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), name, "overwrite", self.path(layer, table), self.fmt)
+        self.counts[(layer, table)] = int(seen.get["rows"])
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
@@ -122,8 +126,8 @@ def bronze_load(
     stamp = dt.datetime.now(dt.timezone.utc)
     rows = []
     for feed in BRONZE_FEEDS:
-        stored = wh.write("bronze", feed.table, bronze_table(spark, feed_root, feed, sources, stamp))
-        rows.append((feed.table, stored.count()))
+        wh.write("bronze", feed.table, bronze_table(spark, feed_root, feed, sources, stamp))
+        rows.append((feed.table, wh.counts[("bronze", feed.table)]))
     return _counts(spark, rows)
 
 
@@ -148,8 +152,8 @@ def silver_load(
         bronze = {f.table: wh.table("bronze", f.table) for f in BRONZE_FEEDS}
     rows = []
     for name, df in silver_tables(bronze, source).items():
-        stored = wh.write("silver", name, df)
-        rows.append((name, stored.count()))
+        wh.write("silver", name, df)
+        rows.append((name, wh.counts[("silver", name)]))
     return _counts(spark, rows)
 
 
@@ -197,7 +201,7 @@ def gold_load(spark: SparkSession, wh: Warehouse | None = None) -> DataFrame:
         stored["dim_prices"],
     )
     put("fact_achievement", gold.fact_achievement(fact))
-    return _counts(spark, [(name, stored[name].count()) for name in GOLD_TABLES])
+    return _counts(spark, [(name, wh.counts[("gold", name)]) for name in GOLD_TABLES])
 
 
 def warehouse_refresh(

@@ -253,3 +253,39 @@ SELECT f.console, d.genre, count(*) AS unlocks, count(DISTINCT f.playerid) AS pl
 FROM f JOIN b ON b.game_key = f.game_key JOIN d ON d.genres_key = b.genres_key
 GROUP BY f.console, d.genre
 """
+
+
+def counts_sql(pairs: list[tuple[str, str]], layer: str | None = None) -> str:
+    prefix = f"'{layer}' AS layer, " if layer else ""
+    return " UNION ALL ".join(
+        f"SELECT {prefix}'{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+        for name, sql in pairs
+    )
+
+
+SILVER_TABLE_SQL = [
+    ("games_titles", SILVER_GAMES),
+    ("achievements", SILVER_ACHIEVEMENTS),
+    ("games_prices", SILVER_PRICES),
+    ("achievements_history", SILVER_UNLOCKS),
+    ("purchased_games", SILVER_LIBRARIES),
+    ("players", SILVER_PLAYERS),
+]
+GOLD_TABLE_SQL = [
+    ("dim_players", DIM_PLAYERS),
+    ("dim_prices", DIM_PRICES),
+    ("dim_achievement", DIM_ACHIEVEMENT),
+    ("dim_games", DIM_GAMES),
+    ("dim_publishers", DIM_PUBLISHERS),
+    ("dim_genres", DIM_GENRES),
+    ("dim_developers", DIM_DEVELOPERS),
+    ("dim_supported_languages", DIM_LANGUAGES),
+    ("bridge_game_publishers", BRIDGE_GAME_PUBLISHERS),
+    ("bridge_game_genres", BRIDGE_GAME_GENRES),
+    ("bridge_game_developers", BRIDGE_GAME_DEVELOPERS),
+    ("bridge_game_supported_languages", BRIDGE_GAME_LANGUAGES),
+    ("games_flat", GAMES_FLAT),
+    ("fact_achievement", FACT_ACHIEVEMENT),
+]
+SILVER_LOAD = counts_sql(SILVER_TABLE_SQL)
+GOLD_LOAD = counts_sql(GOLD_TABLE_SQL)
