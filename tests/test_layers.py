@@ -110,3 +110,67 @@ def test_layer_jobs_end_to_end_twice(spark, scratch):
     assert fact.console == "steam" and fact.price_key is not None
     assert first[("gold", "dim_genres")] == 2
     assert spark.table("g1.dim_players").first().total_owned_games == 2
+
+
+def test_refresh_after_a_stop_midway_gives_one_clean_run(spark, scratch):
+    feeds = os.path.join(scratch, "feeds")
+    write_csv(feeds, "steam", "games.csv",
+              "gameid,title,release_date,developers,publishers,genres,supported_languages\n"
+              "10,Alpha,2020-01-01,['Dev A'],['Pub A'],['Action'],['English']\n")
+    write_csv(feeds, "steam", "achievements.csv", "achievementid,gameid,title,description\n10_1,10,Win,Do it\n")
+    write_csv(feeds, "steam", "history.csv", "playerid,achievementid,date_acquired\n7,10_1,2024-01-05\n7,10_1,2024-01-05\n")
+    write_csv(feeds, "steam", "players.csv", "playerid,country\n7,France\n")
+    write_csv(feeds, "steam", "prices.csv", "gameid,usd,date_acquired\n10,9.99,2024-01-01\n")
+    write_csv(feeds, "steam", "purchased_games.csv", "playerid,library\n7,[10]\n")
+    wh = layers.Warehouse(spark, location=os.path.join(scratch, "warehouse"), bronze="b2", silver="s2", gold="g2")
+    # A run that stopped after bronze, silver and two gold tables.
+    layers.bronze_load(spark, feeds, wh)
+    layers.silver_load(spark, wh)
+    silver = {n: wh.table("silver", n) for n, _, _ in layers.SILVER_TABLES}
+    from lootlake.plans import gold
+
+    wh.write("gold", "dim_players", gold.dim_players(silver["players"], silver["purchased_games"]))
+    wh.write("gold", "dim_prices", gold.dim_prices(silver["games_prices"]))
+    counts = {(r.layer, r.table_name): r.row_count for r in layers.warehouse_refresh(spark, feeds, wh).collect()}
+    assert counts[("bronze", "achievements_history")] == 2
+    assert counts[("gold", "fact_achievement")] == 2
+    assert spark.table("g2.dim_players").count() == 1
+    assert spark.table("b2.achievements_history").count() == 2
+
+
+def test_batch_store_replaces_a_partial_uncommitted_batch(spark, scratch):
+    rows = spark.createDataFrame(
+        [("steam", "7", "10_1", "2024-01-01")], "source string, playerid string, achievementid string, date_acquired string"
+    )
+    store = BatchStore(spark, os.path.join(scratch, "partial"))
+    # A batch that wrote its rows but stopped before committing.
+    rows.withColumn("batch_id", F.lit(0)).write.partitionBy("batch_id").parquet(store.data_path)
+    assert store.rows() is None
+    assert load_unlock_batch(store, 0, rows)
+    assert loaded_unlocks(store).count() == 1
+    assert not load_unlock_batch(store, 0, rows)
+    assert loaded_unlocks(store).count() == 1
+
+
+def test_stream_restart_from_checkpoint_matches_batch(spark, scratch):
+    from lootlake.plans import activity
+    from lootlake.streaming import jobs
+
+    schema = "source string, playerid string, achievementid string, date_acquired string"
+    first = [("steam", "7", "10_1", "2024-01-05 10:00:00"), ("steam", "7", "10_1", "2024-01-05 10:00:00"),
+             ("xbox", None, "3_1", "2024-01-06")]
+    # The second delivery repeats a row and brings a row 60 days late.
+    second = [("steam", "7", "10_1", "2024-01-05 10:00:00"), ("steam", "8", "10_2", "2023-11-06"),
+              ("steam", "9", "10_2", "unknown")]
+    source = os.path.join(scratch, "arrivals")
+    store = os.path.join(scratch, "daily")
+    ckpt = os.path.join(scratch, "ckpt")
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(source)
+    stream_schema = spark.createDataFrame([], schema).schema
+    jobs.count_daily_unlocks(jobs.file_stream(spark, source, stream_schema), store, ckpt)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(source)
+    jobs.count_daily_unlocks(jobs.file_stream(spark, source, stream_schema), store, ckpt)
+    got = sorted(tuple(r) for r in jobs.daily_unlocks(spark, store).collect())
+    batch = activity.daily_unlocks_by_console(spark.createDataFrame(first + second, schema))
+    assert got == sorted(tuple(r) for r in batch.select("console", "day", "unlocks", "players").collect())
+    assert len(got) == 3
