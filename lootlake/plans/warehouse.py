@@ -255,3 +255,9 @@ def gold_load(spark: SparkSession, root: str) -> DataFrame:
 
     silver_load(spark, root)
     return layers.gold_load(spark, layers.Warehouse(spark))
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dimension over every day from the first to the last unlock or price day."""
+    w = FeedWarehouse(spark, root)
+    return gold.dim_date(w.unlocks, w.prices)

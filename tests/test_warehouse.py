@@ -33,6 +33,7 @@ CASES = {
     "fact_achievement": warehouse_sql.FACT_ACHIEVEMENT,
     "fact_achievement_all_prices": warehouse_sql.FACT_ACHIEVEMENT_ALL_PRICES,
     "console_genre_summary": warehouse_sql.CONSOLE_GENRE_SUMMARY,
+    "dim_date": warehouse_sql.DIM_DATE,
 }
 
 
