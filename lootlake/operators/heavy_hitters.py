@@ -1,0 +1,77 @@
+"""Heavy hitters in one pass with bounded memory per task (mergeable Misra-Gries summaries).
+
+Each task keeps at most `counters` keys.  Arrow batches are counted with
+pandas and merged into the task's summary; when it grows past `counters`
+keys, the (counters+1)-th largest count is subtracted from every key and keys
+at zero are dropped.  The total subtracted by a task (its decrement) bounds
+how much any key's count there can be underestimated, and it is at most the
+task's rows / (counters + 1).
+
+The task summaries are summed by key with a Spark aggregate.  For every key,
+true count <= summed counter + total decrement <= true count + total
+decrement, and the total decrement is at most N / (counters + 1).  So the
+estimate never falls below the true count and overshoots by at most that
+bound.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "key string, counter long, decrement long, rows long"
+
+
+def _summarise(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
+    summary = pd.Series(dtype="int64")
+    decrement = 0
+    rows = 0
+    for batch in batches:
+        rows += len(batch)
+        counts = batch["key"].value_counts(dropna=False)
+        summary = summary.add(counts, fill_value=0).astype("int64")
+        if len(summary) > counters:
+            cut = int(summary.nlargest(counters + 1).iloc[-1])
+            decrement += cut
+            summary = summary - cut
+            summary = summary[summary > 0]
+    out = pd.DataFrame({"key": summary.index.astype(object), "counter": summary.values.astype("int64")})
+    out["decrement"] = 0
+    out["rows"] = 0
+    # One extra row carries the task's totals.
+    totals = pd.DataFrame({"key": [None], "counter": [0], "decrement": [decrement], "rows": [rows]})
+    yield pd.concat([out, totals], ignore_index=True)
+
+
+def heavy_hitters(df: DataFrame, key: list[str], min_share: float, counters: int = 2000) -> DataFrame:
+    """Keys holding at least `min_share` of the rows, with an upper-bound count and share.
+
+    Every key whose true count is at least `min_share` of N is returned; the
+    count overshoots the true one by at most N / (counters + 1).  The input is
+    read once; the merged summary (at most `counters` keys per task) is
+    checkpointed so the totals and the answer come from the same pass.
+    """
+    from lootlake.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    sep = "\u0001"
+    packed = df.select(F.concat_ws(sep, *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key]).alias("key"))
+    summaries = packed.mapInPandas(lambda it: _summarise(it, counters), SUMMARY_SCHEMA)
+    merged = (
+        summaries.groupBy("key")
+        .agg(F.sum("counter").alias("counter"), F.sum("decrement").alias("decrement"), F.sum("rows").alias("rows"))
+        .checkpoint()
+    )
+    # One row of totals (all decrements and rows), read from the stored summary.
+    totals = merged.where(F.col("key").isNull()).first()
+    decrement, rows = (totals["decrement"] or 0, totals["rows"] or 0) if totals else (0, 0)
+    estimate = F.col("counter") + F.lit(decrement)
+    parts = F.split(F.col("key"), sep)
+    return merged.where(F.col("key").isNotNull() & (estimate >= F.lit(rows * min_share))).select(
+        *[parts.getItem(i).alias(k) for i, k in enumerate(key)],
+        estimate.cast("bigint").alias("approx_count"),
+        (estimate / F.lit(max(rows, 1))).alias("share"),
+    )

@@ -436,15 +436,13 @@ def approx_players_per_game(unlocks: DataFrame, lg_config_k: int = 12) -> DataFr
     )
 
 
-def approx_top_achievements(unlocks: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Achievements holding at least `min_share` of all unlock rows.
+def approx_top_achievements(unlocks: DataFrame, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
+    """Achievements holding at least `min_share` of all unlock rows, from one bounded-memory pass.
 
-    Counts are combined map-side per task (partial aggregation bounds each
-    task's memory by its distinct achievements), so the reported count is the
-    exact one, which satisfies the heavy-hitter bounds.
+    Mergeable Misra-Gries summaries (`heavy_hitters`): with 2,000 counters per
+    task the reported count is never below the true count and at most 0.05% of
+    all rows above it.
     """
-    total = unlocks.count()
-    counts = unlocks.groupBy("source", "achievementid").agg(F.count(F.lit(1)).alias("approx_count"))
-    return counts.where(F.col("approx_count") >= F.lit(total * min_share)).select(
-        "source", "achievementid", "approx_count", (F.col("approx_count") / F.lit(total)).alias("share")
-    )
+    from lootlake.operators.heavy_hitters import heavy_hitters
+
+    return heavy_hitters(unlocks.select("source", "achievementid"), ["source", "achievementid"], min_share, counters)
