@@ -126,8 +126,19 @@ class BatchStore:
             return None
         return self.spark.read.parquet(self.data_path).where(F.col(BATCH_COLUMN).isin(done))
 
-    def write(self, batch_id: int, rows: DataFrame) -> bool:
-        """Write `rows` as batch `batch_id` unless it is committed; True if written now."""
+    def marks(self) -> DataFrame | None:
+        """The commit markers (batch_id and whatever each batch recorded with it)."""
+        try:
+            return self.spark.read.option("mergeSchema", "true").parquet(self.commit_path)
+        except AnalysisException:
+            return None
+
+    def write(self, batch_id: int, rows: DataFrame, mark: dict | None = None) -> bool:
+        """Write `rows` as batch `batch_id` unless it is committed; True if written now.
+
+        `mark` adds values to the commit marker (for example the batch's
+        latest event day), so later batches can read them without the rows.
+        """
         if batch_id in self.committed():
             return False
         (
@@ -137,18 +148,25 @@ class BatchStore:
             .partitionBy(BATCH_COLUMN)
             .parquet(self.data_path)
         )
-        self.spark.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} int").write.mode("append").parquet(
-            self.commit_path
-        )
+        marker = self.spark.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} int")
+        for name, value in (mark or {}).items():
+            marker = marker.withColumn(name, F.lit(value))
+        marker.write.mode("append").option("mergeSchema", "true").parquet(self.commit_path)
         return True
 
 
-def new_rows(batch: DataFrame, store: BatchStore, columns: list[str]) -> DataFrame:
-    """Rows of `batch` not identical (NULLs equal) to a committed row, each once."""
+def new_rows(batch: DataFrame, store: BatchStore, columns: list[str], seen_filter: Column | None = None) -> DataFrame:
+    """Rows of `batch` not identical (NULLs equal) to a committed row, each once.
+
+    `seen_filter` limits the committed rows looked at (state kept only for a
+    horizon); it is pushed into the scan of the store.
+    """
     fresh = batch.dropDuplicates(columns)
     seen = store.rows()
     if seen is None:
         return fresh
+    if seen_filter is not None:
+        seen = seen.where(seen_filter)
     seen = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in columns])
     cond = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in columns]
     return fresh.join(seen, cond, "left_anti")

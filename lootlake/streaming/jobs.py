@@ -58,11 +58,21 @@ def ingested_unlocks(spark: SparkSession, store_path: str) -> DataFrame:
 # Daily unlock counts ---------------------------------------------------------
 
 
-def count_daily_unlocks(stream: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
+def count_daily_unlocks(
+    stream: DataFrame,
+    store_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    horizon_days: int = 90,
+):
     """Keep per (console, day, player) unlock counts of new distinct rows, batch by batch.
 
-    Late rows land in their own day: counts are additive partials, so a row
-    arriving 90 days late simply adds to that day's partial.
+    Counts are additive partials, so a late row simply adds to its own day.
+    Repeats are found against stored rows of the last `horizon_days` (plus one
+    for the day boundary) before the latest day seen: a repeat has its
+    original's day, and rows arrive at most that far behind, so older state is
+    never needed.  Rows are stored with their day, and Parquet statistics
+    skip older batches when the horizon filter reaches the scan.
     """
     spark = stream.sparkSession
     rows = BatchStore(spark, f"{store_path.rstrip('/')}/rows")
@@ -73,19 +83,25 @@ def count_daily_unlocks(stream: DataFrame, store_path: str, checkpoint: str, ava
         if batch_id in rows.committed():
             return
         checkpoint_dir(spark)
-        fresh = new_rows(batch.select(*RAW_UNLOCK_COLUMNS), rows, RAW_UNLOCK_COLUMNS).checkpoint()
+        typed = batch.select(*RAW_UNLOCK_COLUMNS).withColumn("day", day_of("date_acquired")).where(
+            F.col("day").isNotNull()
+        )
+        marks = rows.marks()
+        latest = marks.agg(F.max("max_day")).first()[0] if marks is not None and "max_day" in marks.columns else None
+        horizon = None if latest is None else F.col("day") >= F.lit(latest) - F.expr(f"INTERVAL {horizon_days + 1} DAYS")
+        fresh = new_rows(typed, rows, [*RAW_UNLOCK_COLUMNS, "day"], horizon).checkpoint()
         counted = (
             fresh.select(
                 F.col("source").alias("console"),
-                day_of("date_acquired").alias("day"),
+                "day",
                 whole_number("playerid").alias("playerid"),
             )
-            .where(F.col("day").isNotNull())
             .groupBy("console", "day", "playerid")
             .agg(F.count(F.lit(1)).alias("unlocks"))
         )
+        batch_latest = fresh.agg(F.max("day")).first()[0]
         partials.write(batch_id, counted)
-        rows.write(batch_id, fresh)
+        rows.write(batch_id, fresh, {"max_day": batch_latest} if batch_latest else None)
 
     return _run(stream, sink, checkpoint, available_now)
 
