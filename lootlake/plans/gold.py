@@ -308,3 +308,18 @@ def dim_date(silver_unlocks: DataFrame, silver_prices: DataFrame) -> DataFrame:
         F.dayofweek("date").alias("day_of_week"),
         F.dayofweek("date").isin(1, 7).alias("is_weekend"),
     )
+
+
+def games_flat_by_joins(games: DataFrame, bridges: dict[str, DataFrame], values: dict[str, DataFrame]) -> DataFrame:
+    """games_flat from stored relations: dim_games left-joined through each bridge to its values.
+
+    `bridges` and `values` are keyed by array column name (publishers, developers,
+    genres, supported_languages).  Gives the same rows as `games_flat`; useful
+    when only the stored gold tables are at hand.
+    """
+    flat = games
+    for column in ("publishers", "developers", "genres", "supported_languages"):
+        dim = VALUE_DIMENSION_BY_COLUMN[column]
+        named = bridges[column].join(values[column], dim.key).select("game_key", dim.value)
+        flat = flat.join(named, "game_key", "left")
+    return flat.select(*GAME_COLUMNS, "publisher_name", "developer_name", "genre", "language")

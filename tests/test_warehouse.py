@@ -51,3 +51,16 @@ def test_genre_summary_from_star_equals_direct_plan(spark, data_dir):
     w = warehouse.FeedWarehouse(spark, f"{data_dir}/odd")
     cols = ["console", "genre", "unlocks", "players", "total_price"]
     assert rows_of_spark(w.console_genre_summary, cols) == rows_of_spark(w.console_genre_summary_from_star, cols)
+
+
+def test_flat_view_equals_bridge_chain_join(spark, data_dir):
+    from lootlake.plans import gold
+    from tests.compare import rows_of_spark
+
+    w = warehouse.FeedWarehouse(spark, f"{data_dir}/odd")
+    columns = ("publishers", "developers", "genres", "supported_languages")
+    joined = gold.games_flat_by_joins(
+        w.dim_games, {c: w.bridge(c) for c in columns}, {c: w.value_dimension(c) for c in columns}
+    )
+    cols = joined.columns
+    assert rows_of_spark(joined, cols) == rows_of_spark(w.games_flat, cols)
