@@ -54,10 +54,15 @@ def repeated_words(found: Column, window: int = 3) -> Column:
         covered = F.flatten(F.transform(twice, lambda x: F.array(*[x["at"] + k for k in range(window)])))
         return F.size(F.array_distinct(covered)).cast("long")
 
+    def places(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
+        none = F.size(F.array_distinct(hashes)) == F.size(hashes)  # as in most texts; the sort is then left out
+        return F.when(none, F.lit(0).cast("long")).otherwise(let(F.sort_array(placed), in_repeats))
+
     def runs_of(w: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(w) - window)
-        run = lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(window)]).alias("run"), i.alias("at"))
-        return F.when(F.size(w) > window, let(F.sort_array(F.transform(starts, run)), in_repeats)).otherwise(F.lit(0).cast("long"))
+        hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(window)]))
+        return F.when(F.size(w) > window, let(hashes, places)).otherwise(F.lit(0).cast("long"))
 
     return let(found, runs_of)
 
