@@ -20,7 +20,7 @@ from lootlake.session import checkpoint_dir
 
 
 def connected_components(
-    items: DataFrame, memberships: DataFrame, item: str, attribute: str, max_rounds: int = 1000
+    items: DataFrame, memberships: DataFrame, item: str, attribute: str
 ) -> DataFrame:
     """(item, component) with component = the smallest item id of its component.
 
@@ -30,7 +30,7 @@ def connected_components(
     checkpoint_dir(items.sparkSession)
     edges = memberships.select(item, attribute).distinct().checkpoint()
     labels = items.select(item, F.col(item).alias("_label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         attr_label = edges.join(labels, item).groupBy(attribute).agg(F.min("_label").alias("_label"))
         offered = edges.join(attr_label, attribute).groupBy(item).agg(F.min("_label").alias("_offer"))
         propagated = labels.join(offered, item, "left").select(

@@ -281,23 +281,16 @@ def console_genre_summary_from_silver(
 def dim_date(silver_unlocks: DataFrame, silver_prices: DataFrame) -> DataFrame:
     """Calendar dimension: one row per day between the first and last day seen.
 
-    Days come from unlock days and price range starts and ends; the span is
-    filled with `sequence` per month of the span, so every day gets a row and
-    the work is bounded by the calendar, not by the number of events.
-    `date_key` is yyyymmdd.
+    Days come from unlock days and price range starts and ends.  `date_key` is
+    yyyymmdd.
     """
     days = (
         silver_unlocks.select(F.col("date_acquired").alias("d"))
         .unionByName(silver_prices.select(F.col("start_date").alias("d")))
         .unionByName(silver_prices.select(F.col("end_date").alias("d")))
-        .where(F.col("d").isNotNull())
-    )
-    months = days.select(F.trunc("d", "month").alias("m")).distinct()
-    span = months.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    all_months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"))
-    calendar = all_months.select(
-        F.explode(F.sequence("m", F.last_day("m"), F.expr("INTERVAL 1 DAY"))).alias("date")
     )
+    span = days.agg(F.min("d").alias("first"), F.max("d").alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("date"))
     return calendar.select(
         (F.year("date") * 10000 + F.month("date") * 100 + F.dayofmonth("date")).cast("int").alias("date_key"),
         "date",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lootlake.plans import gold, silver
 from lootlake.sources.feeds import CONSOLES, read_sources, with_source_key
-from lootlake.sources.tables import ensure_schema, write_table
+from lootlake.sources.tables import ensure_schema, register_table, write_table
 
 
 @dataclass(frozen=True)
@@ -25,14 +25,15 @@ class BronzeFeed:
     file_name: str
     table: str
     id_column: str
+    multiline: bool = False  # values may hold line breaks; such files can't be split between tasks
 
 
 # The six raw feeds: file in each source folder, bronze table, key column.
 BRONZE_FEEDS = (
-    BronzeFeed("games.csv", "games_titles", "gameid"),
-    BronzeFeed("achievements.csv", "achievements", "achievementid"),
+    BronzeFeed("games.csv", "games_titles", "gameid", multiline=True),
+    BronzeFeed("achievements.csv", "achievements", "achievementid", multiline=True),
     BronzeFeed("history.csv", "achievements_history", "achievementid"),
-    BronzeFeed("players.csv", "players", "playerid"),
+    BronzeFeed("players.csv", "players", "playerid", multiline=True),
     BronzeFeed("prices.csv", "games_prices", "gameid"),
     BronzeFeed("purchased_games.csv", "purchased_games", "playerid"),
 )
@@ -94,7 +95,11 @@ class Warehouse:
         return self.spark.table(name)
 
     def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+        """A stored table; one that an earlier session wrote is registered from its files."""
+        name = self.name(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            return register_table(self.spark, name, self.path(layer, table), self.fmt)
+        return self.spark.table(name)
 
 
 def _counts(spark: SparkSession, rows: list[tuple], layer: str | None = None) -> DataFrame:
@@ -114,7 +119,7 @@ def bronze_table(
 ) -> DataFrame:
     """One feed unioned across source folders, with lineage and its source-qualified key."""
     stamp = F.lit(ingested_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    raw = read_sources(spark, feed_root, feed.file_name, sources, ingested_at=stamp)
+    raw = read_sources(spark, feed_root, feed.file_name, sources, feed.multiline, stamp)
     return with_source_key(raw, feed.id_column)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootlake.functions import day_of
 from lootlake.operators.history import latest_by_key
 from lootlake.plans.silver import clean_players, clean_unlocks
 from lootlake.session import checkpoint_dir
@@ -20,14 +21,19 @@ from lootlake.sources.incremental import BatchStore, merge_by_key, new_rows, rep
 RAW_UNLOCK_COLUMNS = ["source", "playerid", "achievementid", "date_acquired"]
 
 
+def with_unlock_month(raw: DataFrame) -> DataFrame:
+    """Raw unlock rows with `month` (yyyy-MM, NULL without a date): the part of the history where a repeat can lie."""
+    return raw.select(*RAW_UNLOCK_COLUMNS, F.date_format(day_of("date_acquired"), "yyyy-MM").alias("month"))
+
+
 def load_unlock_batch(store: BatchStore, batch_id: int, batch: DataFrame) -> bool:
     """Append the not-yet-loaded rows of `batch` as batch `batch_id`; False if already loaded."""
-    if batch_id in store.committed():
+    if batch_id <= store.last_committed():
         return False
     checkpoint_dir(batch.sparkSession)
-    fresh = new_rows(batch.select(*RAW_UNLOCK_COLUMNS), store, RAW_UNLOCK_COLUMNS)
+    fresh = new_rows(with_unlock_month(batch), store, RAW_UNLOCK_COLUMNS, "month")
     # Cut the lineage: the rows to write must not depend on the folder being written.
-    return store.write(batch_id, fresh.checkpoint())
+    return store.write(batch_id, fresh.checkpoint(), by="month")
 
 
 def loaded_unlocks(store: BatchStore) -> DataFrame:

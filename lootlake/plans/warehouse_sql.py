@@ -296,7 +296,7 @@ WITH d AS (
   UNION ALL SELECT start_date FROM ({SILVER_PRICES})
   UNION ALL SELECT end_date FROM ({SILVER_PRICES})
 ),
-span AS (SELECT date_trunc('month', min(d)) AS lo, last_day(max(d)) AS hi FROM d WHERE d IS NOT NULL),
+span AS (SELECT min(d) AS lo, max(d) AS hi FROM d),
 cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
 SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS date_key, date,
        year(date) AS year, quarter(date) AS quarter, month(date) AS month, day(date) AS day_of_month,

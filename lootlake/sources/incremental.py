@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootlake.operators.history import latest_by_key
-from lootlake.sources.tables import ensure_schema, write_table
+from lootlake.sources.tables import ensure_schema
 
 BATCH_COLUMN = "batch_id"
 
@@ -112,67 +112,61 @@ class BatchStore:
     def commit_path(self) -> str:
         return f"{self.path}/commits"
 
-    def committed(self) -> set[int]:
+    def last_committed(self) -> int:
+        """The highest committed batch number; -1 before the first commit.
+
+        Batches are committed in the order of their numbers, so this one
+        number says which rows are visible, however many batches there are.
+        """
         try:
-            rows = self.spark.read.parquet(self.commit_path).select(BATCH_COLUMN).distinct().collect()
-        except AnalysisException:
-            return set()
-        return {r[0] for r in rows}
+            marks = self.spark.read.schema(f"{BATCH_COLUMN} int").parquet(self.commit_path)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return -1
+        last = marks.agg(F.max(BATCH_COLUMN)).first()[0]
+        return -1 if last is None else last
 
     def rows(self) -> DataFrame | None:
         """Rows of committed batches (None before the first commit)."""
-        done = sorted(self.committed())
-        if not done:
+        last = self.last_committed()
+        if last < 0:
             return None
-        return self.spark.read.parquet(self.data_path).where(F.col(BATCH_COLUMN).isin(done))
+        return self.spark.read.parquet(self.data_path).where(F.col(BATCH_COLUMN) <= last)
 
-    def marks(self) -> DataFrame | None:
-        """The commit markers (batch_id and whatever each batch recorded with it)."""
-        try:
-            return self.spark.read.option("mergeSchema", "true").parquet(self.commit_path)
-        except AnalysisException:
-            return None
-
-    def write(self, batch_id: int, rows: DataFrame, mark: dict | None = None) -> bool:
+    def write(self, batch_id: int, rows: DataFrame, by: str | None = None) -> bool:
         """Write `rows` as batch `batch_id` unless it is committed; True if written now.
 
-        `mark` adds values to the commit marker (for example the batch's
-        latest event day), so later batches can read them without the rows.
+        With `by`, a batch's rows lie in one folder for each value of that
+        column, so later reads can leave out the others.
         """
-        if batch_id in self.committed():
+        if batch_id <= self.last_committed():
             return False
         (
             rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
+            .partitionBy(BATCH_COLUMN, *([by] if by else []))
             .parquet(self.data_path)
         )
-        marker = self.spark.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} int")
-        for name, value in (mark or {}).items():
-            marker = marker.withColumn(name, F.lit(value))
-        marker.write.mode("append").option("mergeSchema", "true").parquet(self.commit_path)
+        self.spark.range(1).select(F.lit(batch_id).alias(BATCH_COLUMN)).write.mode("append").parquet(self.commit_path)
         return True
 
 
-def new_rows(batch: DataFrame, store: BatchStore, columns: list[str], seen_filter: Column | None = None) -> DataFrame:
+def new_rows(batch: DataFrame, store: BatchStore, columns: list[str], within: str) -> DataFrame:
     """Rows of `batch` not identical (NULLs equal) to a committed row, each once.
 
-    `seen_filter` limits the committed rows looked at (state kept only for a
-    horizon); it is pushed into the scan of the store.
+    Column `within` follows from `columns`, so a repeat has its original's
+    value.  Only stored rows with a value that the batch has are looked at; with
+    the store written by that column, the others aren't read.
     """
     fresh = batch.dropDuplicates(columns)
     seen = store.rows()
     if seen is None:
         return fresh
-    if seen_filter is not None:
-        seen = seen.where(seen_filter)
+    present = [r[0] for r in batch.select(within).distinct().collect()]
+    known = F.col(within).isin([v for v in present if v is not None])
+    seen = seen.where(known | F.col(within).isNull() if None in present else known)
     seen = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in columns])
     cond = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in columns]
     return fresh.join(seen, cond, "left_anti")
-
-
-def write_table_once(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Overwrite table `name` at `path` (a rerun gives the same table)."""
-    write_table(df, name, "overwrite", path)
-    return df.sparkSession.table(name)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lootlake.functions import day_of, whole_number
 from lootlake.operators.history import validity_ranges
-from lootlake.plans.loads import RAW_UNLOCK_COLUMNS, load_unlock_batch, loaded_unlocks
+from lootlake.plans.loads import RAW_UNLOCK_COLUMNS, load_unlock_batch, loaded_unlocks, with_unlock_month
 from lootlake.plans.silver import price_observations, price_ranges_columns
 from lootlake.session import checkpoint_dir
 from lootlake.sources.incremental import BatchStore, new_rows
@@ -58,21 +58,12 @@ def ingested_unlocks(spark: SparkSession, store_path: str) -> DataFrame:
 # Daily unlock counts ---------------------------------------------------------
 
 
-def count_daily_unlocks(
-    stream: DataFrame,
-    store_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    horizon_days: int = 90,
-):
+def count_daily_unlocks(stream: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
     """Keep per (console, day, player) unlock counts of new distinct rows, batch by batch.
 
-    Counts are additive partials, so a late row simply adds to its own day.
-    Repeats are found against stored rows of the last `horizon_days` (plus one
-    for the day boundary) before the latest day seen: a repeat has its
-    original's day, and rows arrive at most that far behind, so older state is
-    never needed.  Rows are stored with their day, and Parquet statistics
-    skip older batches when the horizon filter reaches the scan.
+    Counts are additive partials, so a late row simply adds to its own day,
+    however late it is.  Rows are stored by month; a repeat has its original's
+    month, so each batch is compared with the months that it holds itself.
     """
     spark = stream.sparkSession
     rows = BatchStore(spark, f"{store_path.rstrip('/')}/rows")
@@ -80,28 +71,22 @@ def count_daily_unlocks(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
-        if batch_id in rows.committed():
+        if batch_id <= rows.last_committed():
             return
         checkpoint_dir(spark)
-        typed = batch.select(*RAW_UNLOCK_COLUMNS).withColumn("day", day_of("date_acquired")).where(
-            F.col("day").isNotNull()
-        )
-        marks = rows.marks()
-        latest = marks.agg(F.max("max_day")).first()[0] if marks is not None and "max_day" in marks.columns else None
-        horizon = None if latest is None else F.col("day") >= F.lit(latest) - F.expr(f"INTERVAL {horizon_days + 1} DAYS")
-        fresh = new_rows(typed, rows, [*RAW_UNLOCK_COLUMNS, "day"], horizon).checkpoint()
+        dated = with_unlock_month(batch).where(F.col("month").isNotNull())
+        fresh = new_rows(dated, rows, RAW_UNLOCK_COLUMNS, "month").checkpoint()
         counted = (
             fresh.select(
                 F.col("source").alias("console"),
-                "day",
+                day_of("date_acquired").alias("day"),
                 whole_number("playerid").alias("playerid"),
             )
             .groupBy("console", "day", "playerid")
             .agg(F.count(F.lit(1)).alias("unlocks"))
         )
-        batch_latest = fresh.agg(F.max("day")).first()[0]
         partials.write(batch_id, counted)
-        rows.write(batch_id, fresh, {"max_day": batch_latest} if batch_latest else None)
+        rows.write(batch_id, fresh, by="month")
 
     return _run(stream, sink, checkpoint, available_now)
 
@@ -110,11 +95,10 @@ def daily_unlocks(spark: SparkSession, store_path: str) -> DataFrame:
     """Unlocks and distinct players per console and day from the committed partials."""
     rows = BatchStore(spark, f"{store_path.rstrip('/')}/rows")
     partials = BatchStore(spark, f"{store_path.rstrip('/')}/partials")
-    done = sorted(rows.committed())
-    schema = "console string, day date, unlocks bigint, players bigint"
-    if not done:
-        return spark.createDataFrame([], schema)
-    p = spark.read.parquet(partials.data_path).where(F.col("batch_id").isin(done))
+    done = rows.last_committed()
+    if done < 0:
+        return spark.createDataFrame([], "console string, day date, unlocks bigint, players bigint")
+    p = spark.read.parquet(partials.data_path).where(F.col("batch_id") <= done)
     return p.groupBy("console", "day").agg(
         F.sum("unlocks").cast("bigint").alias("unlocks"), F.count_distinct("playerid").alias("players")
     )
@@ -141,7 +125,7 @@ def maintain_price_ranges(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
-        if batch_id in observations.committed():
+        if batch_id <= observations.last_committed():
             return
         checkpoint_dir(spark)
         obs = price_observations(batch).withColumn("bucket", bucket).checkpoint()
@@ -160,7 +144,7 @@ def maintain_price_ranges(
                 .partitionBy("bucket")
                 .parquet(ranges_path)
             )
-        observations.write(batch_id, obs)
+        observations.write(batch_id, obs, by="bucket")
 
     return _run(stream, sink, checkpoint, available_now)
 

@@ -7,12 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lootlake import jobs
 from lootlake.plans import layers
 from lootlake.plans.silver import clean_achievements, clean_games
 from lootlake.sources.feeds import read_sources
 from lootlake.sources.incremental import BatchStore, append_by_name
 from lootlake.sources.tables import write_table
-from lootlake.plans.loads import load_unlock_batch, loaded_unlocks
+from lootlake.plans.loads import load_unlock_batch, loaded_unlocks, with_unlock_month
 
 
 def write_csv(root: str, source: str, name: str, text: str) -> None:
@@ -87,6 +88,38 @@ def test_batch_loads_skip_loaded_rows_and_reloads(spark, scratch):
     assert got == [("10_1-steam", None), ("7_10_1-steam", 7), ("8_10_2-xbox", 8)]
 
 
+def test_layers_run_as_separate_jobs(spark, scratch):
+    feeds, storage = os.path.join(scratch, "feeds"), os.path.join(scratch, "warehouse")
+    write_csv(feeds, "steam", "games.csv",
+              "gameid,title,release_date,developers,publishers,genres,supported_languages\n"
+              "10,\"Al\npha\",2020-01-01,['Dev A'],['Pub A'],['Action'],['English']\n")
+    write_csv(feeds, "steam", "achievements.csv", "achievementid,gameid,title,description\n10_1,10,Win,Do it\n")
+    write_csv(feeds, "steam", "history.csv", "playerid,achievementid,date_acquired\n7,10_1,2024-01-05\n")
+    write_csv(feeds, "steam", "players.csv", "playerid,country\n7,France\n")
+    write_csv(feeds, "steam", "prices.csv", "gameid,usd,date_acquired\n10,9.99,2024-01-01\n")
+    write_csv(feeds, "steam", "purchased_games.csv", "playerid,library\n7,[10]\n")
+    schemas = ["--bronze-schema", "b3", "--silver-schema", "s3", "--gold-schema", "g3", "--storage", storage]
+    jobs.run(spark, ["bronze", "--feeds", feeds, *schemas])
+    for table in layers.BRONZE_FEED_BY_TABLE:
+        spark.sql(f"DROP TABLE b3.{table}")  # as in a new session, which knows no table yet; the files stay
+    jobs.run(spark, ["silver", *schemas])
+    counts = {r.table_name: r.row_count for r in jobs.run(spark, ["gold", *schemas]).collect()}
+    assert len(counts) == 14 and counts["fact_achievement"] == 1
+    assert spark.table("g3.dim_games").first().title == "Al\npha"
+
+
+def test_large_history_file_is_split_between_tasks(spark, scratch):
+    rows = "".join(f"{k},10_1,2024-01-05\n" for k in range(60000))
+    write_csv(scratch, "steam", "history.csv", "playerid,achievementid,date_acquired\n" + rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        history = layers.bronze_table(spark, scratch, layers.BRONZE_FEED_BY_TABLE["achievements_history"])
+        assert history.select(F.spark_partition_id()).distinct().count() > 3
+        assert history.count() == 60000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_layer_jobs_end_to_end_twice(spark, scratch):
     feeds = os.path.join(scratch, "feeds")
     write_csv(feeds, "steam", "games.csv",
@@ -144,7 +177,8 @@ def test_batch_store_replaces_a_partial_uncommitted_batch(spark, scratch):
     )
     store = BatchStore(spark, os.path.join(scratch, "partial"))
     # A batch that wrote its rows but stopped before committing.
-    rows.withColumn("batch_id", F.lit(0)).write.partitionBy("batch_id").parquet(store.data_path)
+    partial = with_unlock_month(rows).withColumn("batch_id", F.lit(0))
+    partial.write.partitionBy("batch_id", "month").parquet(store.data_path)
     assert store.rows() is None
     assert load_unlock_batch(store, 0, rows)
     assert loaded_unlocks(store).count() == 1
@@ -154,23 +188,24 @@ def test_batch_store_replaces_a_partial_uncommitted_batch(spark, scratch):
 
 def test_stream_restart_from_checkpoint_matches_batch(spark, scratch):
     from lootlake.plans import activity
-    from lootlake.streaming import jobs
+    from lootlake.streaming import jobs as streams
 
     schema = "source string, playerid string, achievementid string, date_acquired string"
     first = [("steam", "7", "10_1", "2024-01-05 10:00:00"), ("steam", "7", "10_1", "2024-01-05 10:00:00"),
-             ("xbox", None, "3_1", "2024-01-06")]
-    # The second delivery repeats a row and brings a row 60 days late.
+             ("xbox", None, "3_1", "2024-01-06"), ("xbox", "4", "3_1", "2019-02-01"), ("xbox", "4", "3_2", "2099-01-01")]
+    # The second delivery repeats three rows, one of them years old, and brings a row 60 days late.
     second = [("steam", "7", "10_1", "2024-01-05 10:00:00"), ("steam", "8", "10_2", "2023-11-06"),
+              ("xbox", "4", "3_1", "2019-02-01"), ("xbox", "4", "3_2", "2099-01-01"),
               ("steam", "9", "10_2", "unknown")]
     source = os.path.join(scratch, "arrivals")
     store = os.path.join(scratch, "daily")
     ckpt = os.path.join(scratch, "ckpt")
     spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(source)
     stream_schema = spark.createDataFrame([], schema).schema
-    jobs.count_daily_unlocks(jobs.file_stream(spark, source, stream_schema), store, ckpt)
+    streams.count_daily_unlocks(streams.file_stream(spark, source, stream_schema), store, ckpt)
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(source)
-    jobs.count_daily_unlocks(jobs.file_stream(spark, source, stream_schema), store, ckpt)
-    got = sorted(tuple(r) for r in jobs.daily_unlocks(spark, store).collect())
+    streams.count_daily_unlocks(streams.file_stream(spark, source, stream_schema), store, ckpt)
+    got = sorted(tuple(r) for r in streams.daily_unlocks(spark, store).collect())
     batch = activity.daily_unlocks_by_console(spark.createDataFrame(first + second, schema))
     assert got == sorted(tuple(r) for r in batch.select("console", "day", "unlocks", "players").collect())
-    assert len(got) == 3
+    assert len(got) == 5
