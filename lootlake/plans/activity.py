@@ -254,6 +254,19 @@ def retention_cohorts(unlocks: DataFrame) -> DataFrame:
     )
 
 
+def player_churn(unlocks: DataFrame, days: int = 90) -> DataFrame:
+    """Players by month of first unlock, and how many had none in the last `days` days of their console's history."""
+    t = typed_unlocks(unlocks).where(F.col("playerid").isNotNull() & F.col("day").isNotNull())
+    players = t.groupBy("console", "playerid").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    ends = players.groupBy("console").agg(F.max("last").alias("end"))
+    churned = F.count_if(F.date_diff("end", "last") > days)
+    return (
+        players.join(ends, "console")
+        .groupBy("console", F.trunc("first", "month").alias("cohort_month"))
+        .agg(F.count("*").alias("players"), churned.alias("churned"), (churned / F.count("*")).alias("churn_rate"))
+    )
+
+
 def _listed(achievements: DataFrame) -> DataFrame:
     """Distinct listed achievements with their game prefix."""
     return (

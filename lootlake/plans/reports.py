@@ -70,6 +70,10 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return activity.retention_cohorts(_t(spark, root, "unlocks"))
 
 
+def player_churn(spark: SparkSession, root: str) -> DataFrame:
+    return activity.player_churn(_t(spark, root, "unlocks"))
+
+
 def game_completion(spark: SparkSession, root: str) -> DataFrame:
     achievements = silver.clean_achievements(_t(spark, root, "achievements"))
     return activity.game_completion(_t(spark, root, "unlocks"), achievements)
@@ -171,7 +175,8 @@ def game_coownership_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def game_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return ownership.game_recommendations(_current(spark, root), _t(spark, root, "unlocks"))
+    current = ownership.current_libraries(_t(spark, root, "active_libraries", ordered=True))
+    return ownership.game_recommendations(current, _t(spark, root, "unlocks"))
 
 
 def player_segments(spark: SparkSession, root: str) -> DataFrame:

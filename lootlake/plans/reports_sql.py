@@ -155,6 +155,15 @@ SELECT console, playerid, min(ts) AS session_start, max(ts) AS session_end, coun
 FROM s GROUP BY console, playerid, sid
 """
 
+PLAYER_CHURN = f"""
+WITH p AS (SELECT console, playerid, min(day) AS first, max(day) AS last FROM ({TU})
+           WHERE playerid IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+e AS (SELECT console, max(last) AS fin FROM p GROUP BY ALL)
+SELECT console, CAST(date_trunc('month', first) AS DATE) AS cohort_month, count(*) AS players,
+       count(*) FILTER (WHERE fin - last > 90) AS churned, count(*) FILTER (WHERE fin - last > 90) / count(*) AS churn_rate
+FROM p JOIN e USING (console) GROUP BY ALL
+"""
+
 RETENTION_COHORTS = f"""
 WITH t AS ({TU}),
 m AS (SELECT DISTINCT console, playerid, {MONTH.format('day')} AS month FROM t

@@ -150,16 +150,17 @@ def test_player_segments_laws(spark, root):
 
 def test_recommendations_laws(spark, root):
     recs = reports.game_recommendations(spark, root)
-    current = ownership.current_libraries(read_table(spark, root, "libraries", ordered=True))
+    current = ownership.current_libraries(read_table(spark, root, "active_libraries", ordered=True))
     owned = ownership.ownership(current)
+    players = current.select("console", "playerid").distinct()
+    assert players.join(recs.where("rank = 10"), ["console", "playerid"], "left_anti").count() == 0
     assert recs.join(owned, ["console", "playerid", "gameid"], "left_semi").count() == 0
     assert recs.groupBy("console", "playerid", "rank").count().where("count > 1").count() == 0
     assert recs.where((F.col("rank") < 1) | (F.col("rank") > 10)).count() == 0
 
 
-@pytest.mark.xfail(reason="on these tables held-out ownership follows popularity; no model tried beats it yet")
 def test_recommendations_held_out_quality(spark, root):
-    current = ownership.current_libraries(read_table(spark, root, "libraries", ordered=True))
+    current = ownership.current_libraries(read_table(spark, root, "active_libraries", ordered=True))
     unlocks = read_table(spark, root, "unlocks")
     owned = ownership.ownership(current)
     # Hold out about a tenth of each player's ownerships, chosen by a hash.
@@ -188,4 +189,4 @@ def test_recommendations_held_out_quality(spark, root):
     for k in players:
         top = [g for g in popular[k[0]] if (k[0], k[1], g) not in train][:10]
         base_hits += bool(held_rows[k] & set(top))
-    assert model_hits > base_hits
+    assert model_hits >= 1.1 * base_hits, (model_hits, base_hits)

@@ -18,6 +18,7 @@ CASES = {
     "unlock_streaks": reports_sql.UNLOCK_STREAKS,
     "player_sessions": reports_sql.PLAYER_SESSIONS,
     "retention_cohorts": reports_sql.RETENTION_COHORTS,
+    "player_churn": reports_sql.PLAYER_CHURN,
     "game_completion": reports_sql.GAME_COMPLETION,
     "player_game_progress": reports_sql.PLAYER_GAME_PROGRESS,
     "country_activity": reports_sql.COUNTRY_ACTIVITY,
