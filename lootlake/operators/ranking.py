@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES = 64
 
-
-def _salt(df: DataFrame, slices: int) -> Column:
+def _salt(df: DataFrame) -> Column:
+    """A slice for each row; a group has as many slices as the session has shuffle partitions."""
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(slices))
 
 
@@ -25,10 +25,9 @@ def top_n(
     order: list[Column],
     n: int,
     rank_col: str = "rank",
-    slices: int = SLICES,
 ) -> DataFrame:
     """The first `n` rows per group in `order` (a total order), numbered 1..n."""
-    salted = df.withColumn("_slice", _salt(df, slices))
+    salted = df.withColumn("_slice", _salt(df))
     local = Window.partitionBy(*group, "_slice").orderBy(*order)
     survivors = salted.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= n)
     final = Window.partitionBy(*group).orderBy(*order)
@@ -42,7 +41,6 @@ def top_ranked(
     order: list[Column],
     n: int,
     rank_col: str = "rank",
-    slices: int = SLICES,
 ) -> DataFrame:
     """Rows whose `rank()` per group is at most `n`; ties at the cut are all kept.
 
@@ -50,7 +48,7 @@ def top_ranked(
     every row ranked above a survivor also survives, so ranking the survivors
     gives the true group rank.
     """
-    salted = df.withColumn("_slice", _salt(df, slices))
+    salted = df.withColumn("_slice", _salt(df))
     local = Window.partitionBy(*group, "_slice").orderBy(*order)
     survivors = salted.withColumn("_local", F.rank().over(local)).where(F.col("_local") <= n)
     final = Window.partitionBy(*group).orderBy(*order)

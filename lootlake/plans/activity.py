@@ -449,13 +449,21 @@ def approx_players_per_game(unlocks: DataFrame, lg_config_k: int = 12) -> DataFr
     )
 
 
-def approx_top_achievements(unlocks: DataFrame, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_top_achievements(unlocks: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Achievements holding at least `min_share` of all unlock rows, from one bounded-memory pass.
 
-    Mergeable Misra-Gries summaries (`heavy_hitters`): with 2,000 counters per
-    task the reported count is never below the true count and at most 0.05% of
-    all rows above it.
+    At most 1 / min_share achievements can hold that much.  With 10,000 tracked items a
+    reported count is never below the true count and at most 0.05% of all rows above it.
     """
-    from lootlake.operators.heavy_hitters import heavy_hitters
-
-    return heavy_hitters(unlocks.select("source", "achievementid"), ["source", "achievementid"], min_share, counters)
+    key = F.concat_ws("\t", "source", "achievementid")
+    summary = unlocks.agg(
+        F.count(F.lit(1)).alias("rows"), F.call_function("approx_top_k", key, F.lit(int(1 / min_share)), F.lit(tracked)).alias("top")
+    )
+    found = summary.select("rows", F.explode("top").alias("top")).where(F.col("top.count") >= F.col("rows") * min_share)
+    parts = F.split("top.item", "\t", 2)
+    return found.select(
+        parts[0].alias("source"),
+        parts[1].alias("achievementid"),
+        F.col("top.count").alias("approx_count"),
+        (F.col("top.count") / F.col("rows")).alias("share"),
+    )

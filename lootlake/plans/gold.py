@@ -53,7 +53,7 @@ def key_games(silver_games: DataFrame) -> DataFrame:
         F.col("unique_gameid"),
         F.col("title"),
         F.col("release_date").asc_nulls_first(),
-        *[F.col(d.array_column) for d in VALUE_DIMENSIONS],
+        *[F.col(c).cast("string") for c in ("developers", "publishers", "genres", "supported_languages")],
     ]
     return with_dense_key(silver_games, order, "game_key")
 
@@ -176,16 +176,19 @@ def fact_rows(
     events = number_unlocks(silver_unlocks).withColumn(
         "gameid", whole_number(prefix_before("achievementid"))
     )
-    # The game join comes last so the price lookup, on the same (console, gameid),
-    # reuses its partitioning instead of shuffling the fact again.
+    # Joins in a row have different keys, so each reads freshly shuffled rows and adaptive
+    # execution can split a hot game, achievement or player in any of them.
     matched = (
-        events.join(achievements.select("console", "achievementid", "achievement_key"), ["console", "achievementid"])
+        events.join(games.select("console", "gameid", "game_key"), ["console", "gameid"])
+        .join(achievements.select("console", "achievementid", "achievement_key"), ["console", "achievementid"])
         .join(players.select("console", "playerid", "player_key"), ["console", "playerid"])
-        .join(games.select("console", "gameid", "game_key"), ["console", "gameid"])
     )
     ranges = prices.select("console", "gameid", "price_key", "price", "start_date", "end_date")
     if price_match == "in_force":
-        priced = as_of_join(matched, ranges, ["console", "gameid"], "date_acquired")
+        # The range is looked up once for each day of a game, not for each unlock.
+        game_day = ["console", "gameid", "date_acquired"]
+        in_force = as_of_join(events.select(*game_day).distinct(), ranges, game_day[:2], game_day[2], how="inner")
+        priced = matched.join(in_force, game_day, "left")
     elif price_match == "all":
         priced = matched.join(ranges, ["console", "gameid"])
     else:
@@ -228,10 +231,9 @@ def console_genre_summary_from_silver(
     The fact has one row per unlock and combination of matching player, game
     and achievement rows (and in-force price ranges), so each unlock is
     weighted by the number of matching rows of each dimension instead of
-    being fanned out.  Unlocks are reduced step by step (per player and day,
-    per player and game) with partial aggregates before they meet the
-    genres, and no key numbering or checkpoint is needed.  `players` are the
-    player rows of `player_rows`.
+    being fanned out.  Unlocks are read once and reduced to one row per
+    player and game before they meet the genres; no key numbering or
+    checkpoint is needed.  `players` are the player rows of `player_rows`.
     """
     events = silver_unlocks.select(
         "console",
@@ -239,27 +241,18 @@ def console_genre_summary_from_silver(
         "achievementid",
         F.col("date_acquired").alias("day"),
         whole_number(prefix_before("achievementid")).alias("gameid"),
-    ).groupBy("console", "gameid", "achievementid", "playerid", "day").agg(F.count(F.lit(1)).alias("_c"))
-    n_players = players.groupBy("console", "playerid").agg(F.count(F.lit(1)).alias("_np"))
-    n_achievements = silver_achievements.groupBy("console", "achievementid").agg(F.count(F.lit(1)).alias("_na"))
-    weighted = (
-        events.join(n_achievements, ["console", "achievementid"])
-        .join(n_players, ["console", "playerid"])
-        .groupBy("console", "gameid", "playerid", "day")
-        .agg(F.sum(F.col("_c") * F.col("_np") * F.col("_na")).alias("_w"))
     )
-    days = weighted.select("console", "gameid", "day").distinct()
     ranges = silver_prices.select("console", "gameid", "price", "start_date", "end_date")
-    in_force = as_of_join(days, ranges, ["console", "gameid"], "day").groupBy("console", "gameid", "day").agg(
-        F.count("price").alias("_m"), F.sum("price").alias("_s")
-    )
+    n_players = players.groupBy("console", "playerid").agg(F.count(F.lit(1)).alias("_np"))
+    n_achievements = silver_achievements.groupBy("console", "achievementid").agg(F.count(F.lit(1)).alias("_na"))
+    weight = F.col("_np") * F.col("_na")
+    # The price comes first: the joins after it shuffle again, which lets a hot game be split here.
     per_player = (
-        weighted.join(in_force, ["console", "gameid", "day"], "left")
+        as_of_join(events, ranges, ["console", "gameid"], "day")
+        .join(n_achievements, ["console", "achievementid"])
+        .join(n_players, ["console", "playerid"])
         .groupBy("console", "gameid", "playerid")
-        .agg(
-            F.sum(F.col("_w") * F.greatest(F.coalesce("_m", F.lit(0)), F.lit(1))).alias("unlocks"),
-            F.sum(F.col("_w") * F.coalesce("_s", F.lit(0))).alias("price"),
-        )
+        .agg(F.sum(weight).alias("unlocks"), F.sum(weight * F.coalesce("price", F.lit(0))).alias("price"))
     )
     genre_rows = (
         silver_games.select(

@@ -3,7 +3,9 @@
 Each function takes a session and the folder holding the feeds as Parquet
 tables (`<root>/<feed>.parquet`, all columns text plus `source`) and returns
 the relation as a DataFrame.  The tables stand in for the bronze layer, so
-these are the same silver and gold definitions the layer jobs store.
+these are the same silver and gold definitions the layer jobs store.  Silver
+tables, dimensions, bridges, the flat view and the fact are also stored under
+the names that the layer jobs give them; what is returned is the stored table.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lootlake.plans import gold, silver
+from lootlake.plans import gold, layers, silver
 from lootlake.sources.feeds import read_table
 
 FEEDS = ("games", "achievements", "unlocks", "players", "price_quotes", "libraries")
@@ -124,11 +126,25 @@ class FeedWarehouse:
         )
 
 
+def _stored(df: DataFrame, layer: str, table: str) -> DataFrame:
+    return layers.Warehouse(df.sparkSession).write(layer, table, df)
+
+
+def _stored_values(spark: SparkSession, root: str, array_column: str) -> DataFrame:
+    table = gold.VALUE_DIMENSION_BY_COLUMN[array_column].table
+    return _stored(FeedWarehouse(spark, root).value_dimension(array_column), "gold", table)
+
+
+def _stored_bridge(spark: SparkSession, root: str, array_column: str) -> DataFrame:
+    table = gold.VALUE_DIMENSION_BY_COLUMN[array_column].bridge
+    return _stored(FeedWarehouse(spark, root).bridge(array_column), "gold", table)
+
+
 # One function per relation, taking (spark, root).
 
 
 def silver_games(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).games
+    return _stored(FeedWarehouse(spark, root).games, "silver", "games_titles")
 
 
 def silver_games_strip_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -136,11 +152,11 @@ def silver_games_strip_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def games_current_version(spark: SparkSession, root: str) -> DataFrame:
-    return silver.current_games(read_table(spark, root, "games", ordered=True))
+    return _stored(silver.current_games(read_table(spark, root, "games", ordered=True)), "silver", "games_current")
 
 
 def silver_achievements(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).achievements
+    return _stored(FeedWarehouse(spark, root).achievements, "silver", "achievements")
 
 
 def achievements_any_suffix(spark: SparkSession, root: str) -> DataFrame:
@@ -150,75 +166,75 @@ def achievements_any_suffix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_prices(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).prices
+    return _stored(FeedWarehouse(spark, root).prices, "silver", "games_prices")
 
 
 def silver_players(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).players
+    return _stored(FeedWarehouse(spark, root).players, "silver", "players")
 
 
 def silver_libraries(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).libraries
+    return _stored(FeedWarehouse(spark, root).libraries, "silver", "purchased_games")
 
 
 def silver_unlocks(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).unlocks
+    return _stored(FeedWarehouse(spark, root).unlocks, "silver", "achievements_history")
 
 
 def dim_games(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).dim_games
+    return _stored(FeedWarehouse(spark, root).dim_games, "gold", "dim_games")
 
 
 def dim_players(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).dim_players
+    return _stored(FeedWarehouse(spark, root).dim_players, "gold", "dim_players")
 
 
 def dim_prices(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).dim_prices
+    return _stored(FeedWarehouse(spark, root).dim_prices, "gold", "dim_prices")
 
 
 def dim_achievement(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).dim_achievement
+    return _stored(FeedWarehouse(spark, root).dim_achievement, "gold", "dim_achievement")
 
 
 def dim_genres(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).value_dimension("genres")
+    return _stored_values(spark, root, "genres")
 
 
 def dim_publishers(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).value_dimension("publishers")
+    return _stored_values(spark, root, "publishers")
 
 
 def dim_developers(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).value_dimension("developers")
+    return _stored_values(spark, root, "developers")
 
 
 def dim_languages(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).value_dimension("supported_languages")
+    return _stored_values(spark, root, "supported_languages")
 
 
 def bridge_game_genres(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).bridge("genres")
+    return _stored_bridge(spark, root, "genres")
 
 
 def bridge_game_publishers(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).bridge("publishers")
+    return _stored_bridge(spark, root, "publishers")
 
 
 def bridge_game_developers(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).bridge("developers")
+    return _stored_bridge(spark, root, "developers")
 
 
 def bridge_game_languages(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).bridge("supported_languages")
+    return _stored_bridge(spark, root, "supported_languages")
 
 
 def games_flat(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).games_flat
+    return _stored(FeedWarehouse(spark, root).games_flat, "gold", "games_flat")
 
 
 def fact_achievement(spark: SparkSession, root: str) -> DataFrame:
-    return FeedWarehouse(spark, root).fact_achievement
+    return _stored(FeedWarehouse(spark, root).fact_achievement, "gold", "fact_achievement")
 
 
 def fact_achievement_all_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -243,16 +259,12 @@ BRONZE_STAND_INS = {
 
 def silver_load(spark: SparkSession, root: str) -> DataFrame:
     """Clean the feed tables into the six silver tables; one row count per table."""
-    from lootlake.plans import layers
-
     bronze = {table: read_table(spark, root, feed) for table, feed in BRONZE_STAND_INS.items()}
     return layers.silver_load(spark, layers.Warehouse(spark), bronze, source="source")
 
 
 def gold_load(spark: SparkSession, root: str) -> DataFrame:
     """Silver from the feed tables, then the fourteen gold relations; one row count each."""
-    from lootlake.plans import layers
-
     silver_load(spark, root)
     return layers.gold_load(spark, layers.Warehouse(spark))
 

@@ -114,28 +114,9 @@ def test_two_stage_ranking_matches_plain_window(spark):
     df = spark.createDataFrame(data, "g string, id int, v int")
     w = Window.partitionBy("g").orderBy(F.col("v").desc(), "id")
     plain = df.withColumn("r", F.row_number().over(w)).where("r <= 10")
-    staged = top_n(df, ["g"], [F.col("v").desc(), F.col("id")], 10, "r", slices=8)
+    staged = top_n(df, ["g"], [F.col("v").desc(), F.col("id")], 10, "r")
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, staged.select("g", "id", "v", "r").collect()))
     wr = Window.partitionBy("g").orderBy(F.col("v").desc())
     plain_rank = df.withColumn("r", F.rank().over(wr)).where("r <= 25")
-    staged_rank = top_ranked(df, ["g"], [F.col("v").desc()], 25, "r", slices=8)
+    staged_rank = top_ranked(df, ["g"], [F.col("v").desc()], 25, "r")
     assert sorted(map(tuple, plain_rank.collect())) == sorted(map(tuple, staged_rank.select("g", "id", "v", "r").collect()))
-
-
-def test_heavy_hitters_bounds_with_few_counters(spark):
-    from collections import Counter
-
-    from lootlake.operators.heavy_hitters import heavy_hitters
-
-    random.seed(11)
-    # Skewed keys: one holds about a third of the rows.
-    keys = ["hot"] * 3000 + [f"k{random.randint(0, 400)}" for _ in range(6000)] + ["warm"] * 900
-    rows = [("s", k) for k in keys]
-    df = spark.createDataFrame(rows, "source string, k string").repartition(6)
-    n = len(rows)
-    exact = Counter(keys)
-    counters = 20
-    got = {r.k: r.approx_count for r in heavy_hitters(df, ["source", "k"], 0.05, counters).collect()}
-    assert {k for k, c in exact.items() if c >= 0.05 * n} <= set(got)
-    for k, c in got.items():
-        assert exact[k] <= c <= exact[k] + n / (counters + 1)

@@ -8,20 +8,21 @@ import pytest
 
 from lootlake.plans import reports, warehouse
 
-QUERIES = [
-    (warehouse, "silver_prices"),
-    (warehouse, "dim_games"),
-    (warehouse, "bridge_game_genres"),
-    (warehouse, "fact_achievement"),
-    (warehouse, "console_genre_summary"),
-    (reports, "player_sessions"),
-    (reports, "top_games_per_console"),
-    (reports, "player_leaderboard"),
-    (reports, "monthly_unlock_value"),
-    (reports, "frequent_game_pairs"),
-    (reports, "unlock_quarantine"),
-    (reports, "library_value"),
-]
+QUERIES = {
+    "prices": lambda spark, root: warehouse.FeedWarehouse(spark, root).prices,
+    "dim_games": lambda spark, root: warehouse.FeedWarehouse(spark, root).dim_games,
+    "bridge_game_genres": lambda spark, root: warehouse.FeedWarehouse(spark, root).bridge("genres"),
+    "fact_achievement": lambda spark, root: warehouse.FeedWarehouse(spark, root).fact_achievement,
+    "console_genre_summary": warehouse.console_genre_summary,
+    "player_sessions": reports.player_sessions,
+    "top_games_per_console": reports.top_games_per_console,
+    "player_leaderboard": reports.player_leaderboard,
+    "monthly_unlock_value": reports.monthly_unlock_value,
+    "frequent_game_pairs": reports.frequent_game_pairs,
+    "unlock_quarantine": reports.unlock_quarantine,
+    "library_value": reports.library_value,
+    "approx_top_achievements": reports.approx_top_achievements,
+}
 
 
 def executed_plan(df) -> str:
@@ -29,10 +30,10 @@ def executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("module,name", QUERIES, ids=[n for _, n in QUERIES])
-def test_plan_has_no_slow_path(spark, data_dir, module, name):
-    plan = executed_plan(getattr(module, name)(spark, f"{data_dir}/sf0.001"))
-    for node in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+@pytest.mark.parametrize("name", QUERIES)
+def test_plan_has_no_slow_path(spark, data_dir, name):
+    plan = executed_plan(QUERIES[name](spark, f"{data_dir}/sf0.001"))
+    for node in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert node not in plan, f"{name} plans {node}"
     # A window with no partition columns runs in one task.  The only one
     # allowed is the running sum over one count per key range.
@@ -53,3 +54,31 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     top = reports.top_games_per_console(spark, f"{data_dir}/sf0.001")
     for s in re.findall(r"ReadSchema: struct<([^>]*)>", executed_plan(top)):
         assert s.count(":") <= 4
+
+
+def test_genre_summary_reads_each_unlock_once(spark, data_dir):
+    final = executed_plan(warehouse.console_genre_summary(spark, f"{data_dir}/sf0.001")).split("== Initial Plan ==")[0]
+    assert final.count("/unlocks.parquet") == 1
+
+
+def test_hot_keys_of_the_fact_are_split(spark, data_dir):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        fact = warehouse.FeedWarehouse(spark, f"{data_dir}/sf0.1").fact_achievement
+        execution = fact._jdf.queryExecution()
+        execution.toRdd().count()  # runs this very plan, so that it shows what adaptive execution made of it
+        plan = execution.executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert plan.count("SortMergeJoin(skew=true)") == 3  # games, achievements and players; prices are joined by day

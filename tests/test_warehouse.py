@@ -64,3 +64,21 @@ def test_flat_view_equals_bridge_chain_join(spark, data_dir):
     )
     cols = joined.columns
     assert rows_of_spark(joined, cols) == rows_of_spark(w.games_flat, cols)
+
+
+@pytest.mark.parametrize(
+    "name,table",
+    [
+        ("silver_games", "silver.games_titles"),
+        ("games_current_version", "silver.games_current"),
+        ("dim_languages", "gold.dim_supported_languages"),
+        ("bridge_game_genres", "gold.bridge_game_genres"),
+        ("games_flat", "gold.games_flat"),
+        ("fact_achievement", "gold.fact_achievement"),
+    ],
+)
+def test_relation_is_stored_by_name(spark, data_dir, name, table):
+    returned = getattr(warehouse, name)(spark, f"{data_dir}/sf0.001")
+    stored = spark.table(table)
+    assert stored.columns == returned.columns
+    assert stored.count() == returned.count() > 0
