@@ -67,22 +67,24 @@ def repeated_words(found: Column, window: int = 3) -> Column:
     return let(found, runs_of)
 
 
+def text_counts(text: Column) -> dict[str, Column]:
+    """The counts of a text that isn't null, by name."""
+    found = words(text)
+    return {
+        "n_words": F.size(found).cast("long"),
+        "word_chars": word_chars(text),
+        "n_symbols": symbol_count(text),
+        "n_dup_lines": duplicate_lines(text),
+        "n_repeat_words": repeated_words(found),
+    }
+
+
 def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """`docs` with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of each whole text.
 
     No text counts as an empty one.  Columns of these names are replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = words(text)
-    return docs.withColumns(
-        {
-            "n_words": F.size(found).cast("long"),
-            "word_chars": word_chars(text),
-            "n_symbols": symbol_count(text),
-            "n_dup_lines": duplicate_lines(text),
-            "n_repeat_words": repeated_words(found),
-        }
-    )
+    return docs.withColumns(text_counts(F.coalesce(F.col(text_col), F.lit(""))))
 
 
 def length_rules(text_col: str = "text") -> list[Rule]:
@@ -94,24 +96,28 @@ def length_rules(text_col: str = "text") -> list[Rule]:
     ]
 
 
-def surface_rules(text_col: str = "text") -> list[Rule]:
+def surface_rules(text_col: str = "text", counted: bool = False) -> list[Rule]:
     """Texts that consist of symbols, capitals, digits, overlong words or repeated lines.
 
     Made for languages that write spaces between words, and loose on purpose: a text that
-    passes may still be poor, a text that fails is hardly prose.
+    passes may still be poor, a text that fails is hardly prose.  With `counted`, the rules
+    read the columns of with_text_counts instead of counting again.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    n_words = F.size(words(text))
-    chars = F.greatest(word_chars(text), F.lit(1))
+    counts = text_counts(text)
+    if counted:
+        counts = {name: F.col(name) for name in counts}
+    n_words = counts["n_words"]
+    chars = F.greatest(counts["word_chars"], F.lit(1))
     capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
     digits = F.length(text) - F.length(F.translate(text, "0123456789", ""))
     lines = F.size(F.split(text, "\n"))
     return [
-        Rule("symbols", symbol_count(text) * 10 > n_words),
+        Rule("symbols", counts["n_symbols"] * 10 > n_words),
         Rule("capitals", capitals * 2 > chars),
         Rule("digits", digits * 4 > chars),
         Rule("long words", chars > n_words * 15),
-        Rule("repeated lines", duplicate_lines(text) * 2 > lines),
+        Rule("repeated lines", counts["n_dup_lines"] * 2 > lines),
     ]
 
 

@@ -91,12 +91,11 @@ def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of each document, and whether the quality rules keep it."""
-    docs = read(spark, folder, "documents").select("doc_id", "text")
-    rules = quality_cascade.rank_rules(docs, quality_cascade.surface_rules())
+    docs = quality_cascade.with_text_counts(read(spark, folder, "documents").select("doc_id", "text"))
+    rules = quality_cascade.rank_rules(docs, quality_cascade.surface_rules(counted=True))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
-        quality_cascade.with_text_counts(docs)
-        .withColumn("base_failed", failed)
+        docs.withColumn("base_failed", failed)
         .withColumn("kept", ~failed & quality_cascade.first_rejection(rules).isNull())
         .drop("text")
     )
