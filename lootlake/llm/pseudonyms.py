@@ -5,6 +5,10 @@ passes the same checksum, a date by a date.  The replacement is a permutation
 under a secret key (a Feistel network over the values that the format allows),
 so equal values get equal pseudonyms in every document, different ones never
 meet, and who holds the key can go back.
+
+Digits right beside a card number can make another reading of it valid.  Where a
+pseudonym would be read differently there, the next one is taken, so that the
+way back stays open.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from pyspark.sql import DataFrame
 
 ROUNDS = 10
 
+#: Digits of a card number, commonest first.
+CARD_LENGTHS = (16, 15, 14, 13, 17, 18, 19)
+
 #: First and last day that a date may be mapped to.
 DAYS = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
@@ -68,21 +75,60 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(d - 9 * (d > 9) for d in doubled) % 10)
 
 
-def _card(found: re.Match, key: bytes, back: bool) -> str | None:
+def card_spans(run: str) -> list[tuple[int, int]]:
+    """Where card numbers stand in a row of digit groups, which may hold other numbers before and after them.
+
+    A card number is the whole row, a single group, or groups of three digits or more of which the
+    first starts as those of payment networks do.  Of numbers that overlap, the one whose length is commoner counts.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", run)]
+    found: dict[int, list[tuple[int, int]]] = {}
+    for i, (start, _) in enumerate(groups):
+        digits = ""
+        for k, (a, b) in enumerate(groups[i:], i):
+            digits += run[a:b]
+            whole = i == 0 and k == len(groups) - 1
+            if len(digits) > CARD_LENGTHS[-1]:
+                break
+            inside = i == k or run[start] in "23456" and all(y - x >= 3 for x, y in groups[i : k + 1])
+            if len(digits) in CARD_LENGTHS and (whole or inside) and luhn_digit(digits[:-1]) == digits[-1]:
+                found.setdefault(len(digits), []).append((start, b))
+    spans: list[tuple[int, int]] = []
+    for length in CARD_LENGTHS:
+        for start, end in found.get(length, []):
+            if all(end <= a or b <= start for a, b in spans):
+                spans.append((start, end))
+    return sorted(spans)
+
+
+def _cards(found: re.Match, key: bytes, back: bool) -> tuple[str, int]:
     """The first digit, which names the network, and the separators stay."""
-    text = found[0]
-    digits = re.sub(r"\D", "", text)
-    if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
-        return None
-    body = text[0] + permuted_text(text[1:-1], key, "card", back)
-    return body + luhn_digit(re.sub(r"\D", "", body))
+    run = found[0]
+    spans = card_spans(run)
+    for start, end in reversed(spans) if back else spans:
+        while True:
+            body = run[start] + permuted_text(run[start + 1 : end - 1], key, "card", back)
+            run = run[:start] + body + luhn_digit(re.sub(r"\D", "", body)) + run[end:]
+            if card_spans(run) == spans:
+                break
+    return run, len(spans)
 
 
 def _phone(found: re.Match, key: bytes, back: bool) -> str | None:
-    """The country code and the separators stay."""
-    if not 7 <= len(re.sub(r"\D", "", found["local"])) <= 14:
+    """The country code or the first digits of a national number, and the separators stay."""
+    kind = next(k for k in ("country", "trunk", "abroad", "area") if found[k] is not None)
+    if kind != "country" and _beside_card(found):
         return None
-    return found["country"] + permuted_text(found["local"], key, "phone", back)
+    return found[kind] + permuted_text(found[0][len(found[kind]) :], key, "phone", back)
+
+
+def _beside_card(found: re.Match) -> bool:
+    """Whether the match shares digits with a card number."""
+    first = max(0, found.start() - 24)
+    for run in CARD_RUN.finditer(found.string, first, found.end() + 24):
+        if any(run.start() + a < found.end() and found.start() < run.start() + b for a, b in card_spans(run[0])):
+            return True
+    return False
 
 
 def _address(found: re.Match, key: bytes, back: bool) -> str | None:
@@ -93,18 +139,24 @@ def _address(found: re.Match, key: bytes, back: bool) -> str | None:
 
 
 def _date(found: re.Match, key: bytes, back: bool) -> str | None:
-    """Years from 1900 to 2099; the order of the parts and the separators stay."""
-    year_first = found["y"] is not None
-    year, month, day = (found["y"], found["m"], found["d"]) if year_first else (found["y2"], found["m2"], found["d2"])
-    try:
-        at = date(int(year), int(month), int(day)).toordinal()
-    except ValueError:
-        return None
-    if not DAYS[0] <= at <= DAYS[1]:
-        return None
-    new = date.fromordinal(DAYS[0] + permuted(at - DAYS[0], DAYS[1] - DAYS[0] + 1, key, "date", back))
+    """Years from 1900 to 2099; the order of the parts and the separators stay.
+
+    Where the year is last, the day is first, or the month if only that gives a date.  Days after
+    the 12th are mapped to such days and others to others, so a pseudonym is read in the same order.
+    """
     by = found["s"] or found["s2"]
-    return f"{new:%Y{by}%m{by}%d}" if year_first else f"{new:%d{by}%m{by}%Y}"
+    for order in ["%Y{0}%m{0}%d"] if found["y"] else ["%d{0}%m{0}%Y", "%m{0}%d{0}%Y"]:
+        parts = dict(zip(order[1::5], found[0].split(by), strict=True))
+        try:
+            old = date(int(parts["Y"]), int(parts["m"]), int(parts["d"]))
+        except ValueError:
+            continue
+        new = old
+        while DAYS[0] <= old.toordinal() <= DAYS[1]:
+            new = date.fromordinal(DAYS[0] + permuted(new.toordinal() - DAYS[0], DAYS[1] - DAYS[0] + 1, key, "date", back))
+            if (new.day > 12) == (old.day > 12):
+                return new.strftime(order.format(by))
+    return None
 
 
 def _mail(found: re.Match, key: bytes, back: bool) -> str | None:
@@ -112,8 +164,20 @@ def _mail(found: re.Match, key: bytes, back: bool) -> str | None:
     return permuted_text(found["name"], key, "mail", back) + found["domain"]
 
 
+#: Neighbouring groups of digits that can hold a card number.
+CARD_RUN = re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,}(?![\w-])", re.A)
+
+#: Phone numbers with a country code, then national ones: with a leading zero, and of three, three and four digits.
+PHONE = re.compile(
+    r"(?P<country>\+\d{1,3}[ .-]?)\(?\d(?:[ ().-]{0,2}\d){6,13}(?!\d)"
+    r"|(?<![\w.,+-])(?!\d\d([-/.])\d\d\2\d{4}(?!\d))(?P<trunk>\(?0[1-9])(?:[ ()./-]{0,3}\d){7,10}(?![\w-])"
+    r"|(?<![\w.,+-])(?P<abroad>00[1-9]\d?)(?:[ ()./-]{0,3}\d){7,11}(?![\w-])"
+    r"|(?<![\w.,+-])(?P<area>(?:1[ .-])?(?:\([2-9](?=\d\d\))|[2-9](?=\d\d[ .-])))\d\d(?:\) ?|[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    re.A,
+)
+
 #: What is replaced: the sign without which a text can't hold one, a pattern, and a function that checks and maps a match.
-KINDS: dict[str, tuple[str, re.Pattern, Callable[[re.Match, bytes, bool], str | None]]] = {
+KINDS: dict[str, tuple[str, re.Pattern, Callable[[re.Match, bytes, bool], str | tuple[str, int] | None]]] = {
     "mail": ("@", re.compile(r"(?P<name>[A-Za-z0-9._%+-]{1,64})(?P<domain>@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", re.A), _mail),
     "ip": (".", re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", re.A), _address),
     "date": (
@@ -124,20 +188,21 @@ KINDS: dict[str, tuple[str, re.Pattern, Callable[[re.Match, bytes, bool], str |
         ),
         _date,
     ),
-    "card": ("", re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", re.A), _card),
-    "phone": ("+", re.compile(r"(?P<country>\+\d{1,3}[ .-]?)(?P<local>\(?\d(?:[ ().-]{0,2}\d){6,13})(?!\d)", re.A), _phone),
+    "card": ("", CARD_RUN, _cards),
+    "phone": ("", PHONE, _phone),
 }
 
 
 def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
     """The text with each valid value replaced, and how many there were.  Invalid ones stay."""
     count = 0
-    for sign, pattern, replaced in KINDS.values():
+    for sign, pattern, replaced in reversed(KINDS.values()) if back else KINDS.values():
 
         def new(found: re.Match) -> str:
             nonlocal count
             value = replaced(found, key, back)
-            count += value is not None
+            value, n = value if isinstance(value, tuple) else (value, value is not None)
+            count += n
             return found[0] if value is None else value
 
         if sign in text:

@@ -172,6 +172,36 @@ def test_pseudonyms_keep_formats_and_can_be_undone():
     assert sorted(pseudonyms.permuted(k, 100, b"key", "test") for k in range(100)) == list(range(100))
 
 
+def test_pseudonyms_find_values_beside_other_digits_and_national_formats():
+    # Numbers made up for the test.
+    cases = {
+        "4111111111111111 05/27": "4111111111111111",
+        "4111 1111 1111 1111 123": "4111 1111 1111 1111",
+        "no. 5 4111-1111-1111-1111": "4111-1111-1111-1111",
+        "3782 822463 10005 0527": "3782 822463 10005",
+        "born 12/25/1990": "12/25/1990",
+        "at 05.12.2020 14:30": "05.12.2020",
+        "(555) 123-4567": "(555) 123-4567",
+        "call 555-123-4567.": "555-123-4567",
+        "0171 2345678": "0171 2345678",
+        "(030) 123456": "(030) 123456",
+        "01 23 45 67 89": "01 23 45 67 89",
+        "0049 171 2345678": "0049 171 2345678",
+    }
+    for text, value in cases.items():
+        for key in (b"%d" % k for k in range(40)):
+            new, count = pseudonyms.pseudonymised(text, key)
+            start = text.index(value)
+            assert count == 1 and value not in new, text
+            assert new[:start] == text[:start] and new[start + len(value) :] == text[start + len(value) :]
+            assert pseudonyms.pseudonymised(new, key, back=True) == (text, 1)
+    both = "4111 1111 1111 1111 5500 0000 0000 0004"
+    new, count = pseudonyms.pseudonymised(both, b"key")
+    assert count == 2 and pseudonyms.pseudonymised(new, b"key", back=True) == (both, 2)
+    same = [pseudonyms.pseudonymised(t, b"key")[0] for t in ("1990-12-25", "12/25/1990")]
+    assert same[0].split("-") == [same[1].split("/")[k] for k in (2, 0, 1)]
+
+
 def test_secret_spans(spark):
     # Keys made up for the test.
     key, digest, token = "AKIA" + "Q7Z2" * 4, "0f3a" * 5, "zX9qLr7Vt2Kw8Bn4Jh6P"
