@@ -35,13 +35,18 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with `copies`, how often it takes each."""
-    sized = mixing.measured(docs)
+    """The documents that the mix takes, with `copies`, how often it takes each.
+
+    Each row is a document of its own here, also if it has no doc_id or shares it with others.
+    """
+    row = free_name(docs, "row")
+    numbered = store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    sized = mixing.measured(numbered, row_col=row)
     sizes = mixing.source_sizes(sized)
     copies = mixing.mixed_copies(sized, mixing.budgets(sizes, weights_in_turn(list(sizes)))).where("copies > 0")
-    taken = copies.groupBy(F.col("id").alias("taken_id")).agg(F.max("copies").alias("times"))
-    columns = [docs[c] for c in docs.columns]
-    return docs.join(taken, docs["doc_id"] == F.col("taken_id")).select(*columns, F.col("times").alias(free_name(docs, "copies")))
+    taken = copies.select(F.col("row").alias("taken_row"), F.col("copies").alias("times"))
+    columns = [numbered[c] for c in docs.columns]
+    return numbered.join(taken, numbered[row] == taken["taken_row"]).select(*columns, taken["times"].alias(free_name(docs, "copies")))
 
 
 STAGES = [

@@ -5,7 +5,7 @@ whole as often as it fits; what remains is a subset-sum problem.  It is solved
 on the counts of documents by exact length, so it doesn't grow with the number
 of documents: an even share of each length first, then a bounded-knapsack
 dynamic program for the last words.  Which documents of a length are taken is
-decided by a seeded hash of their ids.
+decided by a seeded hash of their ids and texts.
 """
 
 from __future__ import annotations
@@ -78,10 +78,16 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.
     return taken
 
 
-def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """(id, source, size) of each row; size counts the words of its whole text, 0 without one."""
+def measured(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", row_col: str | None = None
+) -> DataFrame:
+    """(id, source, size, digest) of each row; size counts the words of its whole text, 0 without one.
+
+    With `row_col`, which tells rows apart that share an id or have none, `row` is added.
+    """
     size = F.size(words(F.col(text_col))).cast("long")
-    return store(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")), "document-sizes")
+    columns = [F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), F.xxhash64(text_col).alias("digest")]
+    return store(docs.select(*columns, *([F.col(row_col).alias("row")] if row_col else [])), "document-sizes")
 
 
 def source_sizes(sized: DataFrame) -> dict[str | None, int]:
@@ -90,9 +96,9 @@ def source_sizes(sized: DataFrame) -> dict[str | None, int]:
 
 
 def mixed_copies(sized: DataFrame, target: Mapping[str | None, float], seed: int = 0) -> DataFrame:
-    """`sized` (id, source, size) with copies: how often the mix takes each document.
+    """`sized`, as `measured` gives it, with copies: how often the mix takes each row.
 
-    Reruns agree.  Of documents with equal ids, any may be taken.  Empty documents are taken as
+    Reruns agree.  Rows with equal ids or none count and are taken one by one.  Empty documents are taken as
     often as their whole source.
     """
     counts = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
@@ -106,7 +112,8 @@ def mixed_copies(sized: DataFrame, target: Mapping[str | None, float], seed: int
 
     kept = counts.groupBy("source").applyInPandas(fitted, "source string, size bigint, n bigint, whole bigint, part bigint")
     kept = store(kept, "copies-by-length").toDF("_source", "_size", "n", "whole", "part")
-    order = F.xxhash64(F.lit(seed), "id")
+    order = F.xxhash64(F.lit(seed), "id", "digest")
+    ties = [c for c in sized.columns if c not in ("source", "size")]
     placed = sized.join(kept, sized["source"].eqNullSafe(kept["_source"]) & (sized["size"] == kept["_size"])).withColumn(
         "slot", F.pmod(order, F.ceil(F.col("n") / RANKED))
     )
@@ -115,5 +122,5 @@ def mixed_copies(sized: DataFrame, target: Mapping[str | None, float], seed: int
     upto = Window.partitionBy("_source", "_size").orderBy("slot")
     before = slots.select(*[F.col(c).alias(f"b{c}") for c in group], (F.sum("in_slot").over(upto) - F.col("in_slot")).alias("before"))
     same = placed["_source"].eqNullSafe(before["b_source"]) & (placed["_size"] == before["b_size"]) & (placed["slot"] == before["bslot"])
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(order, "id")) + F.col("before")
-    return placed.join(before, same).select("id", "source", "size", (F.col("whole") + (rank <= F.col("part")).cast("long")).alias("copies"))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(order, *ties)) + F.col("before")
+    return placed.join(before, same).select(*sized.columns, (F.col("whole") + (rank <= F.col("part")).cast("long")).alias("copies"))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lootlake.llm import (
     chat_format,
     decontamination,
@@ -158,6 +159,21 @@ def test_mix_meets_its_budgets(spark):
     assert all(abs(taken[s] - target[s]) <= 1 for s in sizes)
 
 
+def test_mix_takes_rows_without_an_id_or_with_a_shared_one(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([None, 1, 2, k]), rng.choice(["a", "b", "c"]), f"w{k}" + " w" * rng.randrange(200)) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    sizes = Counter()
+    for _, source, text in rows:
+        sizes[source] += len(text.split())
+    target = mixing.budgets(sizes, {"a": 1, "b": 2, "c": 3})
+    mixed, taken = corpus_pipeline.mix_sources(spark, docs, "").collect(), Counter()
+    for r in mixed:
+        taken[r["source"]] += r["copies"] * len(r["text"].split())
+    assert all(abs(taken[s] - target[s]) <= 1 for s in sizes)
+    assert {r["text"] for r in mixed if r["doc_id"] is None} and len({r["text"] for r in mixed}) == len(mixed)
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone():
     text = "card 4111 1111 1111 1111, born 1987-02-28 or 28.02.1987, mail Jo.d_7@host.example.com, at 10.0.0.255, call +1 (988) 555-2485"
     new, count = pseudonyms.pseudonymised(text, b"key")
