@@ -3,10 +3,12 @@
 A gear hash rolls over the bytes of a text: it sums table values of the last 16
 bytes, each shifted by its age.  A chunk ends where the hash falls below a
 limit.  As that depends on 16 bytes alone, a passage is cut alike in each
-document, whatever was inserted before it.  Chunks are deduplicated by digest:
-the occurrence with the smallest id and position stays.  Repeated chunks in a
-row form a span, and spans of at least 150 bytes are removed; shorter ones are
-phrases that texts share by chance or habit.
+document, whatever was inserted before it.  What is compared are windows: chunks
+in a row that together have at least 150 bytes, and no more chunks than that
+takes.  They are deduplicated by digest: the occurrence with the smallest id and
+position stays.  So whatever is removed belongs to a passage of that length that
+stands elsewhere as a whole; shorter ones are phrases that texts share by chance
+or habit.
 """
 
 from __future__ import annotations
@@ -27,9 +29,12 @@ WINDOW = 16
 #: Mean length of a chunk in bytes.
 MEAN_CHUNK = 24
 
-#: Least length of a removed span in bytes.
+#: Least length of a repeated passage in bytes.
 LEAST_SPAN = 150
 
+#: Base of the polynomials that windows are hashed by; odd, so that it has an inverse.
+FACTOR = 0xD6E8FEB86659FD93
+
 #: One random 64-bit value for each byte.
 GEAR = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -59,7 +64,28 @@ def _digests(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(mixed(GEAR[data] + place), starts))
 
 
-def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def windows(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last chunk of each window: the shortest from each chunk on, and the shortest up to each chunk.
+
+    Both are needed to cover a passage from its first chunk to its last.
+    """
+    every = np.arange(len(ends))
+    last = np.searchsorted(ends, starts + LEAST_SPAN)
+    first = np.searchsorted(starts, ends - LEAST_SPAN, side="right") - 1
+    onward = last < len(ends)
+    upto = first >= 0
+    upto[upto] = last[first[upto]] != every[upto]  # the others are there already
+    return np.concatenate([every[onward], first[upto]]), np.concatenate([last[onward], every[upto]])
+
+
+def _window_digests(digests: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the chunks from `first` to `last`: differences of a running polynomial, moved to a common place."""
+    power = lambda base: np.cumprod(np.where(np.arange(len(digests)) > 0, np.uint64(base), np.uint64(1)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(digests * power(FACTOR))])
+    return mixed((sums[last + 1] - sums[first]) * power(pow(FACTOR, -1, 2**64))[first])
+
+
+def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "start", "end", "digest"]
     for batch in batches:
         for row in range(batch.num_rows):
@@ -67,36 +93,44 @@ def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(data):
                 continue
             ends = chunk_ends(data)
-            ids = pa.array(np.zeros(len(ends), np.int32))
+            starts = np.concatenate([[0], ends[:-1]])
+            first, last = windows(starts, ends)
+            if not len(first):
+                continue
+            ids = pa.array(np.zeros(len(first), np.int32))
             columns = [
                 pa.DictionaryArray.from_arrays(ids, batch.column(0).slice(row, 1)).dictionary_decode(),
-                pa.array(np.concatenate([[0], ends[:-1]]), pa.int64()),
-                pa.array(ends, pa.int64()),
-                pa.array(_digests(data, ends).view(np.int64)),
+                pa.array(starts[first], pa.int64()),
+                pa.array(ends[last], pa.int64()),
+                pa.array(_window_digests(_digests(data, ends), first, last).view(np.int64)),
             ]
             yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, start, end, first_id): repeated spans in bytes of UTF-8, and a document that keeps the text.
+    """(id, start, end, first_id): repeated spans in bytes of UTF-8, and a document that keeps text of each.
 
+    Repeated passages that overlap or touch are one span, also if they stand in different documents.
     Rows that share an id are one document.  Rows without an id or text take no part.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, F.col(text_col).cast("binary"))
-    chunks = texts.mapInArrow(_chunk_rows, f"id {id_type}, start bigint, end bigint, digest bigint")
+    digests = texts.mapInArrow(lambda batches: (b.select(["digest"]) for b in _window_rows(batches)), "digest bigint")
+    repeated = store(digests.groupBy("digest").count().where("count > 1").select("digest"), "repeated-windows")
+    found = texts.mapInArrow(_window_rows, f"id {id_type}, start bigint, end bigint, digest bigint")
+    found = store(found.join(small_side(repeated), "digest"), "windows-in-texts")
     place = F.struct("id", "start")
-    repeated = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("held_by")).where("held_by > 1")
-    copies = chunks.join(small_side(store(repeated, "repeated-chunks")), "digest").where(place != F.col("first"))
+    firsts = store(found.groupBy("digest").agg(F.min(place).alias("first")), "first-windows")
+    copies = found.join(small_side(firsts), "digest").where(place != F.col("first"))
     in_text = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
         copies.select("id", "start", "end", F.col("first.id").alias("first_id"))
         .distinct()
-        .withColumn("opens", F.coalesce(F.lag("end").over(in_text) != F.col("start"), F.lit(True)).cast("int"))
+        .withColumn("opens", F.coalesce(reached < F.col("start"), F.lit(True)).cast("int"))
         .withColumn("span", F.sum("opens").over(in_text))
         .groupBy("id", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"))
-        .where(F.col("end") - F.col("start") >= LEAST_SPAN)
         .drop("span")
     )
 

@@ -129,6 +129,23 @@ def test_repeated_passages_are_cut_wherever_they_start(spark):
         assert {span["first_id"] for span in rows[k]["removed"]} == {3}
 
 
+def test_phrases_that_meet_in_one_text_only_are_no_repeated_passage(spark):
+    rng = random.Random(9)
+    phrases = [prose(rng, 12) for _ in range(12)]  # about 80 bytes each
+    docs = table(spark, [*(f"{prose(rng, 30)} {p} {prose(rng, 30)}" for p in phrases), " ".join(phrases)])
+    assert substring_chunks.trimmed_documents(docs).count() == 0
+
+
+def test_windows_cover_passages_from_end_to_end():
+    rng = np.random.default_rng(10)
+    for _ in range(200):
+        ends = np.cumsum(rng.geometric(1 / 24, rng.integers(1, 40)))
+        first, last = substring_chunks.windows(np.concatenate([[0], ends[:-1]]), ends)
+        covered = {k for a, b in zip(first, last, strict=True) for k in range(a, b + 1)}
+        assert covered == (set(range(len(ends))) if ends[-1] >= 150 else set())
+        assert len(set(zip(first, last, strict=True))) == len(first)
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark):
     rng = random.Random(3)
     items = [prose(rng, n) for n in (6, 20, 60, 150)] + ["only four words here", None]
