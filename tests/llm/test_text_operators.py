@@ -116,6 +116,22 @@ def test_repeated_blocks_of_lines_stay_once(spark):
         assert len(set(block) & set(rest)) <= 15
 
 
+def test_short_blocks_of_lines_are_cut_from_end_to_end(spark):
+    rng = random.Random(11)
+    lines = lambda n: [prose(rng, 8) for _ in range(n)]
+    blocks = [lines(n) for n in (2, 3, 4, 5, 9) for _ in range(4)]
+    around = [(lines(3), lines(3)) for _ in range(2 * len(blocks))]
+    single = prose(rng, 8)  # one repeated line is no block
+    docs = ["\n".join([*a, single, *b, *blocks[k % len(blocks)], "", *b[::-1]]) for k, (a, b) in enumerate(around)]
+    left = [r["text"] for r in line_chunks.drop_repeated_chunks(table(spark, docs)).orderBy("doc_id").collect()]
+    assert left[: len(blocks)] == docs[: len(blocks)]
+    assert left[len(blocks) :] == ["\n".join([*a, single, *b, *b[::-1]]) for a, b in around[len(blocks) :]]
+    found = line_chunks.repeated_chunks(table(spark, docs)).orderBy("id").collect()
+    assert [(r["id"], r["position"], r["chunk"], r["first_id"]) for r in found] == [
+        (k + len(blocks), 7, "\n".join([*block, ""]), k) for k, block in enumerate(blocks)
+    ]
+
+
 def test_repeated_passages_are_cut_wherever_they_start(spark):
     rng = random.Random(2)
     passage = prose(rng, 60) + " über \U0001f600 " + prose(rng, 30)
