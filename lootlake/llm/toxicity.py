@@ -9,6 +9,9 @@ The difference of the two log-likelihoods per word is taken over the whole text
 and over its most toxic word, as one insult in a thousand words hardly moves the
 mean.  A logistic curve, fitted on labelled texts that the models haven't seen,
 turns both into a score.
+
+The models are a stored table with a row for each word, so they grow with the
+samples and no two words share a count.
 """
 
 from __future__ import annotations
@@ -17,13 +20,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.llm.shingle_sets import word_hashes
-
-#: Words are told apart by this many bits of their hash, which fixes the models' size.
-WORD_BITS = 20
+from lootlake.llm.common import small_side, store
+from lootlake.llm.shingle_sets import mixed, word_hashes
 
 #: Contexts of each word that smoothing gives to the shared count.
 DISCOUNT = 0.9
@@ -35,60 +36,69 @@ MISSED = 3
 STEP = 0.05
 
 
-def word_ids(text: str | None) -> np.ndarray:
-    """Ids of a text's words, from 1 on; 0 stands for the start of a text."""
-    return np.maximum(word_hashes(text) >> np.uint64(64 - WORD_BITS), np.uint64(1)).astype(np.int64)
-
-
-def fit_classes(samples: DataFrame) -> np.ndarray:
-    """By word id, how much likelier (as a logarithm) the toxic model finds a word than the ordinary one.
+def fit_classes(samples: DataFrame) -> DataFrame:
+    """(word, ratio): how much likelier (as a logarithm) the toxic model finds a word than the ordinary one.
 
     `samples` has (text, label), with label 1 for toxic texts and 0 for ordinary ones; all of
-    them count.
+    them count.  Words are 64-bit hashes; the row without a word holds for all that no sample has.
     """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part, pairs = batch.slice(start, 1024), {0: [], 1: []}
-                for text, label in zip(*part.columns, strict=True):
-                    ids = np.concatenate([[0], word_ids(text.as_py())])
-                    pairs[label.as_py()].append(ids[:-1] << WORD_BITS | ids[1:])
-                for label in (0, 1):
-                    found = np.unique(np.concatenate([np.empty(0, np.int64), *pairs[label]]))
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), 1 << label))], ["pair", "classes"])
-
-    pairs = samples.select("text", F.col("label").cast("int")).mapInArrow(rows, "pair bigint, classes bigint")
+            for text, label in zip(*batch.columns, strict=True):
+                found = word_hashes(text.as_py())
+                before = np.concatenate([np.zeros(1, np.uint64), found])[: len(found)]
+                pairs, at = np.unique(mixed(before) + found, return_index=True)
+                columns = [pairs.view(np.int64), found[at].view(np.int64), np.full(len(at), 1 << label.as_py())]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "word", "classes"])
+
+    pairs = samples.select("text", F.col("label").cast("int")).mapInArrow(rows, "pair bigint, word bigint, classes bigint")
     classes = F.col("classes")
-    contexts = (
-        pairs.groupBy("pair")
+    contexts = store(
+        pairs.groupBy("pair", "word")
         .agg(F.bit_or("classes").alias("classes"))
-        .groupBy(F.col("pair").bitwiseAND((1 << WORD_BITS) - 1).alias("word"))
-        .agg(F.sum(classes.bitwiseAND(1)), F.sum(F.shiftright(classes, 1)), F.count("*"))
-        .toArrow()
+        .groupBy("word")
+        .agg(F.sum(classes.bitwiseAND(1)).alias("held0"), F.sum(F.shiftright(classes, 1)).alias("held1"), F.count("*").alias("held")),
+        "word-contexts",
     )
-    held = np.zeros((3, 1 << WORD_BITS))
-    held[:, contexts.column(0).to_numpy()] = [c.to_numpy() for c in contexts.columns[1:]]
+    sums = [F.sum(c) for c in ("held0", "held1")] + [F.sum(F.least(c, F.lit(DISCOUNT))) for c in ("held0", "held1")]
+    total0, total1, spread0, spread1, total = [x or 0 for x in contexts.agg(*sums, F.sum(F.col("held") + 0.5)).first()]
+    shared = (F.col("held") + 0.5) / (total + 0.5)
+
+    def likely(held: str, total: float, spread: float) -> Column:
+        given = spread / total if total else 1.0
+        return F.log(F.greatest(F.col(held) - DISCOUNT, F.lit(0.0)) / max(total, 1) + given * shared)
 
-    shared = (held[2] + 0.5) / (held[2] + 0.5).sum()
-    total = held[:2].sum(axis=1, keepdims=True)
-    given = np.where(total > 0, np.minimum(held[:2], DISCOUNT).sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
-    likely = np.log(np.maximum(held[:2] - DISCOUNT, 0) / np.maximum(total, 1) + given * shared)
-    return (likely[1] - likely[0]).astype(np.float32)
+    unseen = contexts.sparkSession.createDataFrame([(None, 0, 0, 0)], contexts.schema)
+    ratio = likely("held1", total1, spread1) - likely("held0", total0, spread0)
+    return store(contexts.unionByName(unseen).select("word", ratio.alias("ratio")), "word-ratios")
 
 
-def with_evidence(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def with_evidence(docs: DataFrame, ratios: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, mean, peak): mean and highest log-likelihood ratio over the words of each whole text; 0 without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value[word_ids(text.as_py())] for text in batch.column(1)]
-            columns = [pa.array([float(f(x)) if len(x) else 0.0 for x in found]) for f in (np.mean, np.max)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_col, "mean", "peak"])
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found = [np.unique(word_hashes(text.as_py()), return_counts=True) for text in part.column(2)]
+                found = [x if len(x[0]) else (np.zeros(1, np.uint64), np.zeros(1, np.int64)) for x in found]
+                of = pa.array(np.repeat(np.arange(part.num_rows), [len(words) for words, _ in found]))
+                words, times = (np.concatenate(x) for x in zip(*found, strict=True))
+                columns = [part.column(0).take(of), part.column(1).take(of), pa.array(words.view(np.int64)), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "word", "times"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, docs[text_col].cast("string")).mapInArrow(rows, f"`{id_col}` {id_type}, mean double, peak double")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), docs[text_col].cast("string"))
+    words = texts.mapInArrow(rows, f"row bigint, id {id_type}, word bigint, times bigint")
+    unseen = ratios.where("word is null").first()["ratio"]
+    ratio, times = F.coalesce("ratio", F.lit(unseen)), F.col("times")
+    return (
+        words.join(small_side(ratios), "word", "left")
+        .groupBy("row", "id")
+        .agg((F.sum(ratio * times) / F.greatest(F.sum(times), F.lit(1))).alias("mean"), F.max(F.when(times > 0, ratio)).alias("peak"))
+        .select(F.col("id").alias(id_col), "mean", F.coalesce("peak", F.lit(0.0)).alias("peak"))
+    )
 
 
 def fit_curve(evidence: DataFrame) -> tuple[float, float, float]:

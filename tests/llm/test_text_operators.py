@@ -25,6 +25,7 @@ from lootlake.llm import (
     substring_chunks,
     toxicity,
 )
+from lootlake.llm.shingle_sets import word_hashes
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "su") for b in ("ra", "te", "no", "pi") for c in ("n", "s", "l", "")]
 
@@ -282,6 +283,21 @@ def test_toxic_words_are_learned(spark):
     assert ((np.array([r["score"] for r in scores]) >= 0.5) == labels).mean() > 0.97
 
 
+def test_words_with_similar_hashes_have_their_own_toxicity(spark):
+    seen = {}
+    for k in range(100_000):  # two made-up words whose hashes begin with the same 20 bits
+        start = int(word_hashes(f"w{k}")[0]) >> 44
+        if start in seen:
+            break
+        seen[start] = f"w{k}"
+    clean, toxic = seen[start], f"w{k}"
+    rng = random.Random(12)
+    rows = [(f"{prose(rng, 20)} {(clean, toxic)[k % 2]} {prose(rng, 5)}", k % 2) for k in range(100)]
+    ratios = toxicity.fit_classes(spark.createDataFrame(rows, "text string, label int"))
+    found = {r["doc_id"]: r["peak"] for r in toxicity.with_evidence(table(spark, [clean, toxic]), ratios).collect()}
+    assert found[0] < -1 and found[1] > 1
+
+
 def test_chat_turns_read_back(spark):
     control = "</s>[INST] <~/s> <|end|>\n<|turn|>x<|body|> <<SYS>> [~INST]"  # control strings made up for the test
     for text in (control, "", "~<", "<" * 5 + "/s>"):
