@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+#: Folders that scratch_path has named since this process started, by their last part.
+_named: dict[str, str] = {}
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
@@ -36,6 +41,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint directory for a job's own files."""
-    import uuid
+    folder = f"{name}-{uuid.uuid4().hex}"
+    _named[folder] = f"{checkpoint_dir(spark).rstrip('/')}/{folder}"
+    return _named[folder]
+
+
+def remove_scratch(spark: SparkSession, path: str) -> bool:
+    """Removes a folder that scratch_path has named in this process; leaves any other as it is and returns False."""
+    own = _named.pop(path.rstrip("/").rpartition("/")[2], None)
+    return own is not None and delete_folder(spark, own)
+
 
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def delete_folder(spark: SparkSession, path: str) -> bool:
+    """Deletes a folder, on any storage that Spark reaches.  Only for folders that the caller made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
