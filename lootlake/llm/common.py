@@ -9,7 +9,7 @@ from math import ceil, comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.session import scratch_path
+from lootlake.session import remove_scratch, scratch_path
 
 #: Most rows of ids or hashes that are sent to every executor; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -28,6 +28,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def forget(stored: DataFrame) -> None:
+    """Removes the files of a table that `store` gave, once nothing reads it any more."""
+    for folder in {file.rpartition("/")[0] for file in stored.inputFiles()}:
+        remove_scratch(stored.sparkSession, folder)
+
+
 def small_side(stored: DataFrame) -> DataFrame:
     """`stored` marked for broadcast if it has at most BROADCAST_ROWS rows."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

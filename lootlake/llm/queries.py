@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootlake.llm import (
+    centroid_clustering,
     decontamination,
     line_chunks,
     mixing,
@@ -114,3 +115,14 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with passages that stand elsewhere too: what is left of them, and the removed spans."""
     return substring_chunks.trimmed_documents(read(spark, folder, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding, its squared distance to the centroid, and what the clusters add up to."""
+    clusters = centroid_clustering.cluster_vectors(read(spark, folder, "embeddings"), seed=2)
+    inertia = {r[0]: r[1] for r in clusters.members.groupBy("cluster").agg(F.sum("distance")).collect()}  # a row for each centroid
+    rows = [(k, inertia.get(k), sum(inertia.values()), ",".join(map(str, c))) for k, c in enumerate(clusters.centroids)]
+    table = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid string")
+    return clusters.members.join(F.broadcast(table), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256")
+    )
