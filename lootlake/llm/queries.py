@@ -6,6 +6,8 @@ labels.parquet and benchmark.parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from lootlake.llm import (
     line_chunks,
     mixing,
     near_duplicates,
+    packing,
     pseudonyms,
     quality_cascade,
     secret_scan,
@@ -126,3 +129,16 @@ def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.members.join(F.broadcast(table), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256")
     )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The pieces of documents that fill training sequences of 2048 tokens, with a checksum of each piece's ids.
+
+    `tokenizer` is a file for the tokenizers library; by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        queued = packing.tokenised(read(spark, folder, "documents"), file.read())
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return packing.pack(queued).select(
+        F.col("id").alias("doc_id"), "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
