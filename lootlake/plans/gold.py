@@ -309,3 +309,19 @@ def games_flat_by_joins(games: DataFrame, bridges: dict[str, DataFrame], values:
         named = bridges[column].join(values[column], dim.key).select("game_key", dim.value)
         flat = flat.join(named, "game_key", "left")
     return flat.select(*GAME_COLUMNS, "publisher_name", "developer_name", "genre", "language")
+
+
+def games_flat_query(names: dict[str, str]) -> str:
+    """games_flat as SQL text over stored tables: dim_games left-joined through each bridge to its values.
+
+    `names` gives the catalog name of dim_games and of each bridge and value dimension.  Gives the same
+    rows as `games_flat`.
+    """
+    columns = [f"g.{c}" for c in GAME_COLUMNS]
+    joins = []
+    for column in ("publishers", "developers", "genres", "supported_languages"):
+        dim = VALUE_DIMENSION_BY_COLUMN[column]
+        named = f"SELECT game_key, {dim.value} FROM {names[dim.bridge]} JOIN {names[dim.table]} USING ({dim.key})"
+        joins.append(f"LEFT JOIN ({named}) AS {column} ON g.game_key = {column}.game_key")
+        columns.append(f"{column}.{dim.value}")
+    return f"SELECT {', '.join(columns)} FROM {names['dim_games']} AS g {' '.join(joins)}"

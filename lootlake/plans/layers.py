@@ -1,6 +1,6 @@
 """Layer jobs: bronze (files to tables), silver (clean), gold (star schema), and a full refresh.
 
-Every job overwrites its tables, never appends, so a rerun, also one started
+Every job writes new versions of its tables, never appends, so a rerun, also one started
 again after a stop midway, leaves exactly the tables of one uninterrupted run.
 Each layer reads only the stored tables of the layer before it, which is what
 makes a restart from any point safe.  Each job returns one row per table
@@ -10,14 +10,16 @@ written: its name and row count.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lootlake.plans import gold, silver
+from lootlake.plans import gold, privacy, silver
 from lootlake.sources.feeds import CONSOLES, read_sources, with_source_key
-from lootlake.sources.tables import ensure_schema, register_table, write_table
+from lootlake.sources.tables import publish_view
+from lootlake.sources.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -53,10 +55,10 @@ SILVER_TABLES = (
 class Warehouse:
     """Where the layer tables live: schema names and an optional storage root.
 
-    With `location`, tables are external at `<location>/<schema>/<table>`;
-    otherwise at `<warehouse dir>/<schema>.db/<table>` of the session.  An
-    explicit path keeps overwrites working in a new session whose catalog does
-    not yet know the table.
+    With `location`, the versions of a table lie at `<location>/<schema>/<table>`;
+    otherwise at `<warehouse dir>/<schema>.db/<table>` of the session.  The
+    files say which version is current, so a new session whose catalog does
+    not yet know the table reads it too.
     """
 
     def __init__(
@@ -84,22 +86,37 @@ class Warehouse:
         root = self.spark.conf.get("spark.sql.warehouse.dir")
         return f"{root.rstrip('/')}/{schema}.db/{table}"
 
+    def stored(self, layer: str, table: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.name(layer, table), self.path(layer, table), self.fmt)
+
     def write(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Overwrite the table and record its row count, observed during the write itself."""
-        ensure_schema(self.spark, self.schemas[layer])
-        name = self.name(layer, table)
+        """Replace the table by a new version and record its row count, observed during the write itself.
+
+        Rows about players who had themselves erased are left out.
+        """
+        if (layer, table) in privacy.PLAYER_ROWS and self.erased_players.exists():
+            df = privacy.without_players(df, self.erased_players.read(), *privacy.PLAYER_ROWS[layer, table])
         seen = Observation(f"rows_{layer}_{table}")
-        write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), name, "overwrite", self.path(layer, table), self.fmt)
+        written = self.stored(layer, table).write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
         self.counts[(layer, table)] = int(seen.get["rows"])
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        return written
+
+    @property
+    def erased_players(self) -> VersionedTable:
+        """Who asked to be erased, as digests of their ids."""
+        return self.stored("bronze", "erased_players")
+
+    def transform(self, source: tuple[str, str], target: tuple[str, str], fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Read a stored table, apply a DataFrame function and store the result as a table of the next layer."""
+        return self.write(*target, self.table(*source).transform(fn))
 
     def table(self, layer: str, table: str) -> DataFrame:
-        """A stored table; one that an earlier session wrote is registered from its files."""
-        name = self.name(layer, table)
-        if not self.spark.catalog.tableExists(name):
-            return register_table(self.spark, name, self.path(layer, table), self.fmt)
-        return self.spark.table(name)
+        """The current version of a stored table, also one that an earlier session wrote."""
+        return self.stored(layer, table).read()
+
+    def tables(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables of a layer; an error names the first that is missing."""
+        return {name: self.table(layer, name) for name in names}
 
 
 def _counts(spark: SparkSession, rows: list[tuple], layer: str | None = None) -> DataFrame:
@@ -129,16 +146,10 @@ def bronze_load(
     """Load the six feeds from `<feed_root>/<source>/<file>` into bronze tables."""
     wh = wh or Warehouse(spark)
     stamp = dt.datetime.now(dt.timezone.utc)
-    rows = []
-    for feed in BRONZE_FEEDS:
-        wh.write("bronze", feed.table, bronze_table(spark, feed_root, feed, sources, stamp))
-        rows.append((feed.table, wh.counts[("bronze", feed.table)]))
-    return _counts(spark, rows)
-
-
-def silver_tables(bronze: dict[str, DataFrame], source: str = "source_folder") -> dict[str, DataFrame]:
-    """Silver DataFrames from bronze ones keyed by bronze table name."""
-    return {name: fn(bronze[src], source) for name, fn, src in SILVER_TABLES}
+    found = {feed.table: bronze_table(spark, feed_root, feed, sources, stamp) for feed in BRONZE_FEEDS}  # fails before any write
+    for table, rows in found.items():
+        wh.write("bronze", table, rows)
+    return _counts(spark, [(table, wh.counts["bronze", table]) for table in found])
 
 
 def silver_load(
@@ -154,12 +165,13 @@ def silver_load(
     """
     wh = wh or Warehouse(spark)
     if bronze is None:
-        bronze = {f.table: wh.table("bronze", f.table) for f in BRONZE_FEEDS}
-    rows = []
-    for name, df in silver_tables(bronze, source).items():
-        wh.write("silver", name, df)
-        rows.append((name, wh.counts[("silver", name)]))
-    return _counts(spark, rows)
+        wh.tables("bronze", BRONZE_FEED_BY_TABLE)  # all must be there before any is written
+    for name, clean, raw in SILVER_TABLES:
+        if bronze is None:
+            wh.transform(("bronze", raw), ("silver", name), lambda df, clean=clean: clean(df, source))
+        else:
+            wh.write("silver", name, clean(bronze[raw], source))
+    return _counts(spark, [(name, wh.counts["silver", name]) for name, _, _ in SILVER_TABLES])
 
 
 GOLD_TABLES = (
@@ -181,8 +193,7 @@ def gold_load(spark: SparkSession, wh: Warehouse | None = None) -> DataFrame:
     the stored dimensions, so every key they hold points at a stored row.
     """
     wh = wh or Warehouse(spark)
-    ensure_schema(spark, wh.schemas["gold"])
-    s = {name: wh.table("silver", name) for name, _, _ in SILVER_TABLES}
+    s = wh.tables("silver", [name for name, _, _ in SILVER_TABLES])
     stored: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> None:
@@ -209,6 +220,21 @@ def gold_load(spark: SparkSession, wh: Warehouse | None = None) -> DataFrame:
     return _counts(spark, [(name, wh.counts[("gold", name)]) for name in GOLD_TABLES])
 
 
+def publish_games_flat(spark: SparkSession, wh: Warehouse | None = None) -> str:
+    """Publish games_flat as a view over the stored gold tables, in place of a stored table; returns its name.
+
+    It has one row per game and combination of its publisher, developer, genre and
+    language, and follows every later rewrite of the tables by itself.
+    """
+    wh = wh or Warehouse(spark)
+    stored = {"dim_games", *(t for d in gold.VALUE_DIMENSIONS for t in (d.table, d.bridge))}
+    wh.tables("gold", sorted(stored))
+    for table in stored:
+        wh.stored("gold", table).register()  # a new session's catalog may not know them yet
+    publish_view(spark, wh.name("gold", "games_flat"), gold.games_flat_query({t: wh.name("gold", t) for t in stored}))
+    return wh.name("gold", "games_flat")
+
+
 def warehouse_refresh(
     spark: SparkSession, feed_root: str, wh: Warehouse | None = None, sources=CONSOLES
 ) -> DataFrame:

@@ -16,7 +16,8 @@ from lootlake.functions import day_of
 from lootlake.operators.history import latest_by_key
 from lootlake.plans.silver import clean_players, clean_unlocks
 from lootlake.session import checkpoint_dir
-from lootlake.sources.incremental import BatchStore, merge_by_key, new_rows, replace_table
+from lootlake.sources.incremental import BatchStore, merge_by_key, new_rows
+from lootlake.sources.versions import VersionedTable
 
 RAW_UNLOCK_COLUMNS = ["source", "playerid", "achievementid", "date_acquired"]
 
@@ -53,7 +54,7 @@ def _latest_players(batch: DataFrame, order: str) -> DataFrame:
 
 def load_players_initial(spark: SparkSession, name: str, batch: DataFrame, order: str, base_path: str) -> DataFrame:
     """First load of the cleaned player table: one row per player key, the last in `order`."""
-    return replace_table(_latest_players(batch, order), name, base_path)
+    return VersionedTable(spark, name, base_path).write(_latest_players(batch, order))
 
 
 def merge_players(spark: SparkSession, name: str, batch: DataFrame, order: str, base_path: str) -> DataFrame:

@@ -14,14 +14,12 @@ built from plain files and the catalog:
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootlake.operators.history import latest_by_key
-from lootlake.sources.tables import ensure_schema
+from lootlake.sources.versions import VersionedTable
 
 BATCH_COLUMN = "batch_id"
 
@@ -52,25 +50,6 @@ def append_by_name(df: DataFrame, name: str, allow_new_columns: bool = False) ->
     aligned.write.mode("append").saveAsTable(name)
 
 
-def replace_table(df: DataFrame, name: str, base_path: str, fmt: str = "parquet") -> DataFrame:
-    """Write `df` as a new version under `base_path` and point table `name` at it.
-
-    `df` may read the current version of `name`: the new version goes to a
-    fresh folder, so nothing is overwritten while it is being read.
-    """
-    spark = df.sparkSession
-    path = f"{base_path.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.format(fmt).save(path)
-    if "." in name:
-        ensure_schema(spark, name.split(".", 1)[0])
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source=fmt)
-    return spark.table(name)
-
-
 def merge_by_key(
     spark: SparkSession,
     name: str,
@@ -90,7 +69,7 @@ def merge_by_key(
     latest = latest_by_key(batch, key, order_name).drop(order_name)
     current = spark.table(name)
     kept = current.join(latest.select(*key), key, "left_anti")
-    return replace_table(kept.unionByName(latest.select(*current.columns)), name, base_path)
+    return VersionedTable(spark, name, base_path).write(kept.unionByName(latest.select(*current.columns)))
 
 
 class BatchStore:

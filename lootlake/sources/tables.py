@@ -1,4 +1,4 @@
-"""Catalog tables: create schemas, overwrite or append, register existing files."""
+"""Catalog tables and views: create schemas, overwrite or append, register existing files, publish queries."""
 
 from __future__ import annotations
 
@@ -41,22 +41,29 @@ def write_table(
     writer.saveAsTable(name)
 
 
+def drop_entry(spark: SparkSession, name: str) -> None:
+    """Take a table or view out of the catalog; the files of tables that have a location of their own stay."""
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Register files that already exist at `path` as table `name`."""
     if "." in name:
         ensure_schema(spark, name.split(".", 1)[0])
-    if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE {name}")
+    drop_entry(spark, name)
     return spark.catalog.createTable(name, path=path, source=fmt)
 
 
-def transform_table(spark: SparkSession, source: str, target: str, fn, **write_opts) -> DataFrame:
-    """Read table `source`, apply a DataFrame -> DataFrame function, write `target`."""
-    out = spark.table(source).transform(fn)
-    write_table(out, target, **write_opts)
-    return spark.table(target)
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish a query over stored tables as a view that every session on the catalog can read.
 
-
-def publish_view(df: DataFrame, name: str) -> None:
-    """Make `df` queryable by name for the session (a lazily evaluated view)."""
-    df.createOrReplaceTempView(name)
+    The catalog keeps the query's text, no rows, so the view shows what its tables hold when it is
+    read.  An older view or table entry of that name is replaced.
+    """
+    if "." in name:
+        ensure_schema(spark, name.split(".", 1)[0])
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        drop_entry(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
