@@ -267,6 +267,56 @@ def player_churn(unlocks: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
+def achievement_unlock_velocity(unlocks: DataFrame) -> DataFrame:
+    """Days from a player's first unlock in a game to each achievement: exact median and 90th percentile of its players.
+
+    Players are counted by number of days first, so the quantiles come from running sums over as many rows as
+    the history has days, however many players an achievement has.
+    """
+    t = typed_unlocks(unlocks).where(F.col("playerid").isNotNull() & F.col("day").isNotNull())
+    first = t.groupBy("console", "playerid", "game", "achievementid").agg(F.min("day").alias("day"))
+    in_game = Window.partitionBy("console", "playerid", "game")  # as many rows as the game has achievements
+    days = F.date_diff("day", F.min("day").over(in_game))
+    counts = first.withColumn("days", days).groupBy("console", "achievementid", "days").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("console", "achievementid")
+    sums = counts.withColumns({"upto": F.sum("n").over(group.orderBy("days")), "players": F.sum("n").over(group)})
+    reached = lambda tenths: F.min(F.when(10 * F.col("upto") >= tenths * F.col("players"), F.col("days")))
+    return sums.groupBy("console", "achievementid").agg(
+        F.first("players").alias("players"), reached(5).alias("median_days"), reached(9).alias("p90_days")
+    )
+
+
+def sale_response(unlocks: DataFrame, sales: DataFrame) -> DataFrame:
+    """Players who joined a game during each sale, and in the equally long time just before it.
+
+    `sales` are ended episodes as `catalog.sale_episodes` gives them.  A player joins a game with the first unlock in it.  Joins
+    are counted by day; what lies between two days is the difference of two running sums, so sales never meet single players.
+    """
+    t = typed_unlocks(unlocks).where("playerid is not null and gameid is not null and day is not null")
+    joined = t.groupBy("console", "gameid", "playerid").agg(F.min("day").alias("day"))
+    daily = joined.groupBy("console", "gameid", "day").agg(F.count("*").alias("n"))
+
+    ended = sales.where("days is not null")
+    game = whole_number(F.expr("left(unique_gameid, length(unique_gameid) - length(console) - 1)"))
+    # Up to these days the sums are read: before both times, between them, and at the end.
+    marks = [
+        (F.date_sub("start_date", F.col("days") + 1), -1, 0),
+        (F.date_sub("start_date", 1), 1, -1),
+        (F.date_add("start_date", F.col("days") - 1), 0, 1),
+    ]
+    read = F.explode(F.array(*[F.struct(day.alias("day"), F.lit(b).alias("before"), F.lit(d).alias("during")) for day, b, d in marks]))
+    keys = ["unique_gameid", "console", "start_date", "days", "depth"]
+    points = ended.select(*keys, game.alias("gameid"), read.alias("at")).select(*keys, "gameid", "at.*")
+    upto = Window.partitionBy("console", "gameid").orderBy("day")  # a game's days and sales
+    return (
+        points.unionByName(daily, allowMissingColumns=True)
+        .withColumn("sum", F.coalesce(F.sum("n").over(upto), F.lit(0)))
+        .where("unique_gameid is not null")
+        .groupBy(*keys)
+        .agg(*[F.sum(F.col("sum") * F.col(c)).alias(f"joined_{c}") for c in ("before", "during")])
+    )
+
+
 def _listed(achievements: DataFrame) -> DataFrame:
     """Distinct listed achievements with their game prefix."""
     return (

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lootlake.plans import gold, privacy, silver
-from lootlake.sources.feeds import CONSOLES, read_sources, with_source_key
+from lootlake.sources.feeds import CONSOLES, read_sources, rejected_records, with_source_key
 from lootlake.sources.tables import publish_view
 from lootlake.sources.versions import VersionedTable
 
@@ -133,20 +134,28 @@ def bronze_table(
     feed: BronzeFeed,
     sources=CONSOLES,
     ingested_at: dt.datetime | None = None,
+    sound_only: bool = False,
 ) -> DataFrame:
     """One feed unioned across source folders, with lineage and its source-qualified key."""
     stamp = F.lit(ingested_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    raw = read_sources(spark, feed_root, feed.file_name, sources, feed.multiline, stamp)
+    raw = read_sources(spark, feed_root, feed.file_name, sources, feed.multiline, stamp, sound_only)
     return with_source_key(raw, feed.id_column)
 
 
 def bronze_load(
-    spark: SparkSession, feed_root: str, wh: Warehouse | None = None, sources=CONSOLES
+    spark: SparkSession, feed_root: str, wh: Warehouse | None = None, sources=CONSOLES, set_aside: bool = False
 ) -> DataFrame:
-    """Load the six feeds from `<feed_root>/<source>/<file>` into bronze tables."""
+    """Load the six feeds from `<feed_root>/<source>/<file>` into bronze tables.
+
+    With `set_aside`, damaged records, which have more or fewer fields than their file's header,
+    go to bronze table `rejected_records` instead, with their file.  It costs a second reading of the feeds.
+    """
     wh = wh or Warehouse(spark)
     stamp = dt.datetime.now(dt.timezone.utc)
-    found = {feed.table: bronze_table(spark, feed_root, feed, sources, stamp) for feed in BRONZE_FEEDS}  # fails before any write
+    found = {feed.table: bronze_table(spark, feed_root, feed, sources, stamp, set_aside) for feed in BRONZE_FEEDS}  # fails before any write
+    if set_aside:
+        rejected = [rejected_records(spark, feed_root, feed.file_name, sources, feed.multiline) for feed in BRONZE_FEEDS]
+        found["rejected_records"] = reduce(DataFrame.unionByName, rejected)
     for table, rows in found.items():
         wh.write("bronze", table, rows)
     return _counts(spark, [(table, wh.counts["bronze", table]) for table in found])

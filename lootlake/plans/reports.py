@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lootlake.plans import activity, catalog, ownership, quality, silver
+from lootlake.plans import activity, catalog, churn, ownership, quality, silver
+from lootlake.session import checkpoint_dir
 from lootlake.sources.feeds import read_table
 
 FEEDS = ("games", "achievements", "unlocks", "players", "price_quotes", "libraries")
@@ -70,6 +71,19 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return activity.retention_cohorts(_t(spark, root, "unlocks"))
 
 
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return churn.churn_risk_scores(_t(spark, root, "unlocks"))
+
+
+def achievement_unlock_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return activity.achievement_unlock_velocity(_t(spark, root, "unlocks"))
+
+
+def sale_response(spark: SparkSession, root: str) -> DataFrame:
+    return activity.sale_response(_t(spark, root, "unlocks"), catalog.sale_episodes(_ranges(spark, root)))
+
+
 def player_churn(spark: SparkSession, root: str) -> DataFrame:
     return activity.player_churn(_t(spark, root, "unlocks"))
 

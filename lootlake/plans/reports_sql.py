@@ -461,3 +461,24 @@ r AS (SELECT f.*, CASE
         WHEN pos > first_pos THEN 'duplicate' END AS reason FROM f)
 SELECT source, playerid, achievementid, date_acquired, reason FROM r WHERE reason IS NOT NULL
 """
+
+ACHIEVEMENT_UNLOCK_VELOCITY = f"""
+WITH a AS (SELECT console, playerid, game, achievementid, min(day) AS day FROM ({TU})
+           WHERE playerid IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+d AS (SELECT *, day - min(day) OVER (PARTITION BY console, playerid, game) AS days FROM a)
+SELECT console, achievementid, count(*) AS players, CAST(quantile_disc(days, 0.5) AS INTEGER) AS median_days,
+       CAST(list_sort(list(days))[CAST(ceil(count(*) * 9 / 10) AS INTEGER)] AS INTEGER) AS p90_days
+FROM d GROUP BY ALL
+"""
+
+SALE_RESPONSE = f"""
+WITH s AS (SELECT *, {whole_sql("left(unique_gameid, length(unique_gameid) - length(console) - 1)")} AS gameid
+           FROM ({SALE_EPISODES}) WHERE days IS NOT NULL),
+j AS (SELECT console, gameid, playerid, min(day) AS day FROM ({TU})
+      WHERE playerid IS NOT NULL AND gameid IS NOT NULL AND day IS NOT NULL GROUP BY ALL)
+SELECT s.unique_gameid, s.console, s.start_date, s.days, s.depth,
+       count(*) FILTER (j.day < s.start_date) AS joined_before, count(*) FILTER (j.day >= s.start_date) AS joined_during
+FROM s LEFT JOIN j ON j.console = s.console AND j.gameid = s.gameid
+     AND j.day >= s.start_date - s.days AND j.day < s.start_date + s.days
+GROUP BY ALL
+"""

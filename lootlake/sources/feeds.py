@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lootlake.functions.text import source_key
 
@@ -31,6 +34,60 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     return spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
 
 
+#: Holds the text of a record whose number of fields differs from the header's.
+DAMAGED = "_damaged_record"
+
+#: One CSV field with the comma before it.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+
+
+def read_csv_marked(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """`read_csv` with one more column, DAMAGED: null where a record has as many fields as the header."""
+    columns = [*read_csv(spark, path, multiline).columns, DAMAGED]
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("columnNameOfCorruptRecord", DAMAGED)
+    marked = reader.option("multiLine", str(multiline).lower()).csv(path)
+    # Always true, but it makes Spark read all columns; it counts only the fields of those that a query reads.
+    return marked.where(F.length(F.concat_ws("", *columns[:-1])) >= 0)
+
+
+def record_fields(record: Column) -> Column:
+    """The fields of a CSV record without their quotes; empty ones are null."""
+    delivered = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
+
+    def text(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
+
+    return F.transform(delivered, text)
+
+
+def rejected_records(spark: SparkSession, root: str, file_name: str, sources: Iterable[str] = CONSOLES, multiline: bool = True) -> DataFrame:
+    """(source, feed, reason, fields) of each record with too many or too few fields, in all source folders."""
+    parts = []
+    for source in sources:
+        df = _read_if_there(spark, f"{root.rstrip('/')}/{source}/{file_name}", multiline, marked=True)
+        if df is not None:
+            fields = record_fields(F.col(DAMAGED))
+            reason = F.when(F.size("fields") > len(df.columns) - 1, "too_many").otherwise("too_few")
+            damaged = df.where(F.col(DAMAGED).isNotNull()).select(F.lit(source).alias("source"), F.lit(file_name).alias("feed"), fields.alias("fields"))
+            parts.append(damaged.select("source", "feed", reason.alias("reason"), "fields"))
+    if not parts:
+        raise ValueError(f"no source could be loaded for {file_name} under {root}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_if_there(spark: SparkSession, path: str, multiline: bool, marked: bool) -> DataFrame | None:
+    """The feed at `path`; None, with a warning, if there is none."""
+    try:
+        return (read_csv_marked if marked else read_csv)(spark, path, multiline)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        log.warning("skipping %s: not found", path)
+        return None
+
+
 def read_sources(
     spark: SparkSession,
     root: str,
@@ -38,6 +95,7 @@ def read_sources(
     sources: tuple[str, ...] | list[str] = CONSOLES,
     multiline: bool = True,
     ingested_at: Column | None = None,
+    sound_only: bool = False,
 ) -> DataFrame:
     """Union one feed file across source folders `<root>/<source>/<file_name>`.
 
@@ -48,23 +106,23 @@ def read_sources(
     `ingestion_timestamp` (one instant per run) and `source_folder`.
 
     A missing source folder or file is skipped with a warning; any other read
-    error is raised, and so is the case where no source loads at all.
+    error is raised, and so is the case where no source loads at all.  With
+    `sound_only`, records with too many or too few fields are left out;
+    `rejected_records` gives them.
     """
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
     parts: list[DataFrame] = []
     for source in sources:
         path = f"{root.rstrip('/')}/{source}/{file_name}"
-        try:
-            df = read_csv(spark, path, multiline)
-            df.schema  # resolves the path now
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                log.warning("skipping source %s: %s not found", source, path)
-                continue
-            raise
+        df = _read_if_there(spark, path, multiline, marked=sound_only)
+        if df is None:
+            continue
+        columns = [c for c in df.columns if c != DAMAGED]
+        if sound_only:
+            df = df.where(F.col(DAMAGED).isNull())
         parts.append(
             df.select(
-                "*",
+                *columns,
                 F.col("_metadata.file_path").alias("source_file"),
                 stamp.alias("ingestion_timestamp"),
                 F.lit(source).alias("source_folder"),

@@ -62,6 +62,11 @@ class VersionedTable:
         self._make_current(version)
         return restored
 
+    def changes(self, before: str, after: str | None = None) -> tuple[int, int]:
+        """Rows of version `before` that `after` (by default the current one) lacks, and the other way round; repeats count."""
+        old, new = self.read(before), self.read(after)
+        return old.exceptAll(new).count(), new.exceptAll(old).count()
+
     def _make_current(self, version: str) -> None:
         known = self._listed(f"{self.base}/_versions")
         number = int(known[-1].split("-", 1)[0]) + 1 if known else 0

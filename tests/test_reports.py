@@ -19,6 +19,8 @@ CASES = {
     "player_sessions": reports_sql.PLAYER_SESSIONS,
     "retention_cohorts": reports_sql.RETENTION_COHORTS,
     "player_churn": reports_sql.PLAYER_CHURN,
+    "achievement_unlock_velocity": reports_sql.ACHIEVEMENT_UNLOCK_VELOCITY,
+    "sale_response": reports_sql.SALE_RESPONSE,
     "game_completion": reports_sql.GAME_COMPLETION,
     "player_game_progress": reports_sql.PLAYER_GAME_PROGRESS,
     "country_activity": reports_sql.COUNTRY_ACTIVITY,
