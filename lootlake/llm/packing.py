@@ -12,6 +12,7 @@ works out the blocks that its documents fall into, and documents are never shuff
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
@@ -30,28 +31,70 @@ LENGTH = 2048
 BLOCK = 4096
 MOST_BLOCKS = 10_000
 
+#: Marks that may end a word, and start none of their own kind of token.
+MARKS = b".,;:!?*$%&#()"
+
 #: Words whose tokens a process remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
+
 
+class WordTokens:
+    """Token ids (little-endian, 32 bits) of texts, word by word, each word once while it is remembered.
 
-class WordTokens(dict):
-    """Token ids (little-endian, 32 bits) of each word between ASCII white space, which no token crosses."""
+    No token crosses white space, nor the border between letters and the marks that end a word.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = np.array(ids, "<u4").tobytes()
-        return self[word]
-
-    def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[k for token, k in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def learn(self, words: set[bytes]) -> None:
+        known, alone, parts, letters = self.known, set(), [], set()
+        for word in words:
+            stem = word.rstrip(MARKS).lower()
+            if stem.isalpha() or stem.decode().lower().isalpha():
+                parts.append((word, stem, word[len(stem) :]))
+                if stem not in known:
+                    letters.add(stem)
+            else:
+                alone.add(word)
+        queue = list(letters)
+        for at in range(0, len(queue), 500):  # together they take half the time
+            some = queue[at : at + 500]
+            ids = self.ids(b" ".join(some).decode())
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(some):
+                found = ids.tobytes()
+                known.update(zip(some, [found[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+            else:
+                alone.update(some)
+        alone.update({marks for _, _, marks in parts if marks not in known})
+        for word in alone:
+            known[word] = self.ids(word.decode()).tobytes()
+        for word, stem, marks in parts:
+            known[word] = known[stem] + known[marks]
+
+    def of(self, texts: Iterable[str | None]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        words = [(text or "").encode().split() for text in texts]
+        ids = [list(map(self.known.get, found)) for found in words]
+        new = [[k for k, known in enumerate(found) if known is None] for found in ids]
+        self.learn({found[k] for found, places in zip(words, new, strict=True) for k in places})
+        for found, known, places in zip(words, ids, new, strict=True):
+            for k in places:
+                known[k] = self.known[found[k]]
+        return [b"".join(known) for known in ids]
 
 
 @lru_cache(maxsize=1)
@@ -141,7 +184,7 @@ def tokenised(
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [words.of(text.as_py()) + end for text in part["text"]]
+                ids = [found + end for found in words.of(part["text"].to_pylist())]
                 starts = []
                 for source, found in zip(part["source"].to_pylist(), ids, strict=True):
                     starts.append(before.get(source, 0))
