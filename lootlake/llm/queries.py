@@ -24,6 +24,7 @@ from lootlake.llm import (
     substring_chunks,
     toxicity,
 )
+from lootlake.llm.common import small_side
 
 #: Session setting with the secret key for pseudonyms.
 KEY_SETTING = "spark.lootlake.pseudonymKey"
@@ -53,7 +54,7 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").where("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    known = docs.join(labels, "doc_id").withColumn("fold", fold)
+    known = docs.join(small_side(labels), "doc_id").withColumn("fold", fold)
     scores = toxicity.toxicity_scores(docs, known.where("fold > 1"), known.where("fold = 1"))
     return scores.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
