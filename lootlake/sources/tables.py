@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DEFAULT_FORMAT = "parquet"
 
@@ -48,12 +49,14 @@ def drop_entry(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {kind} {name}")
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Register files that already exist at `path` as table `name`."""
+def register_table(
+    spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT, schema: StructType | None = None
+) -> DataFrame:
+    """Register files that already exist at `path` as table `name`; without `schema`, their own is looked up."""
     if "." in name:
         ensure_schema(spark, name.split(".", 1)[0])
     drop_entry(spark, name)
-    return spark.catalog.createTable(name, path=path, source=fmt)
+    return spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lootlake.session import delete_folder
 from lootlake.sources.tables import DEFAULT_FORMAT, ensure_schema, register_table
@@ -46,20 +47,26 @@ class VersionedTable:
         known = self.history()
         if not known or version not in (None, *known):
             raise LookupError(f"table {self.name} has no {version or 'version'} under {self.base}")
-        return self.spark.read.format(self.fmt).load(f"{self.base}/{version or known[-1]}")
+        return self._load(version or known[-1])
+
+    def _load(self, version: str, schema: StructType | None = None) -> DataFrame:
+        """A version's rows; with `schema`, no file is opened to find it."""
+        reader = self.spark.read.format(self.fmt)
+        return (reader.schema(schema) if schema else reader).load(f"{self.base}/{version}")
 
     def write(self, df: DataFrame) -> DataFrame:
         """Store `df`, which may read the table itself, as the new current version, and return that."""
         version = f"v-{uuid.uuid4().hex}"
         df.write.format(self.fmt).save(f"{self.base}/{version}")
         _written.add(f"{self.base}/{version}")
-        self._make_current(version)
-        return self.spark.read.format(self.fmt).load(f"{self.base}/{version}")
+        written = self._load(version, df.schema)
+        self._make_current(version, written)
+        return written
 
     def restore(self, version: str) -> DataFrame:
         """Make an earlier version current again; nothing is copied."""
         restored = self.read(version)
-        self._make_current(version)
+        self._make_current(version, restored)
         return restored
 
     def changes(self, before: str, after: str | None = None) -> tuple[int, int]:
@@ -67,25 +74,28 @@ class VersionedTable:
         old, new = self.read(before), self.read(after)
         return old.exceptAll(new).count(), new.exceptAll(old).count()
 
-    def _make_current(self, version: str) -> None:
+    def _make_current(self, version: str, rows: DataFrame) -> None:
         known = self._listed(f"{self.base}/_versions")
         number = int(known[-1].split("-", 1)[0]) + 1 if known else 0
         mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.base}/_versions/{number:010d}-{version}")
         mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).createNewFile(mark)
-        self.register()
+        self._register(version, rows.schema)
 
     def register(self) -> None:
         """Point the catalog at the current version, with its columns."""
-        current = self.read()
-        path = f"{self.base}/{self.history()[-1]}"
+        version = self.history()[-1]
+        self._register(version, self._load(version).schema)
+
+    def _register(self, version: str, schema: StructType) -> None:
+        path = f"{self.base}/{version}"
         if "." in self.name:
             ensure_schema(self.spark, self.name.split(".", 1)[0])
         known = self.spark.catalog.tableExists(self.name) and self.spark.catalog.getTable(self.name).tableType != "VIEW"
-        if known and self.spark.table(self.name).schema == current.schema:
+        if known and self.spark.table(self.name).schema == schema:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.name)
         else:
-            register_table(self.spark, self.name, path, self.fmt)
+            register_table(self.spark, self.name, path, self.fmt, schema)
 
     def remove_old(self) -> list[str]:
         """Remove the files of all versions but the current one, and return the folders that stay.
