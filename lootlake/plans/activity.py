@@ -485,6 +485,47 @@ def monthly_unlock_value(unlocks: DataFrame, price_ranges: DataFrame) -> DataFra
     )
 
 
+def price_at_unlock_distribution(unlocks: DataFrame, price_ranges: DataFrame) -> DataFrame:
+    """Unlocks per console and month at the game's regular price, on sale, and without a price on their day.
+
+    The regular price is the highest that the game ever had.
+    """
+    t = typed_unlocks(unlocks, distinct_rows=True).where(F.col("day").isNotNull())
+    per_day = t.groupBy("console", "gameid", "day").agg(F.count("*").alias("n"))
+    game = ["console", "gameid"]
+    priced = as_of_join(per_day, price_ranges.select(*game, "price", "start_date", "end_date"), game, "day")
+    regular = price_ranges.groupBy(*game).agg(F.max("price").alias("regular"))
+    counted = lambda when, name: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).alias(name)
+    return (
+        priced.join(regular, game, "left")
+        .groupBy("console", F.trunc("day", "month").alias("month"))
+        .agg(
+            F.sum("n").alias("unlocks"),
+            counted(F.col("price") == F.col("regular"), "at_regular"),
+            counted(F.col("price") < F.col("regular"), "at_sale"),
+            counted(F.col("price").isNull(), "unpriced"),
+        )
+    )
+
+
+def next_game_flow(unlocks: DataFrame) -> DataFrame:
+    """For each game, which games its players start right after it, and what share of its players does.
+
+    A player starts a game with the first unlock in it.  Unlocks are reduced to one row per player and
+    game before they are put in order, so the order holds as many rows as the player has games.
+    """
+    t = typed_unlocks(unlocks).where(F.col("playerid").isNotNull() & F.col("at").isNotNull())
+    starts = t.groupBy("console", "playerid", F.col("game").alias("from_gameid")).agg(F.min("at").alias("at"))
+    following = F.lead("from_gameid").over(Window.partitionBy("console", "playerid").orderBy("at", "from_gameid"))
+    flows = starts.withColumn("to_gameid", following).groupBy("console", "from_gameid", "to_gameid").agg(F.count("*").alias("players"))
+    started = flows.groupBy("console", "from_gameid").agg(F.sum("players").alias("started"))
+    return (
+        flows.where("to_gameid is not null")
+        .join(started, ["console", "from_gameid"])
+        .select("console", "from_gameid", "to_gameid", "players", (F.col("players") / F.col("started")).alias("share"))
+    )
+
+
 def approx_players_per_game(unlocks: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct players per console, game and month (HLL sketches).
 

@@ -120,6 +120,14 @@ def monthly_unlock_value(spark: SparkSession, root: str) -> DataFrame:
     return activity.monthly_unlock_value(_t(spark, root, "unlocks"), _ranges(spark, root))
 
 
+def price_at_unlock_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return activity.price_at_unlock_distribution(_t(spark, root, "unlocks"), _ranges(spark, root))
+
+
+def next_game_flow(spark: SparkSession, root: str) -> DataFrame:
+    return activity.next_game_flow(_t(spark, root, "unlocks"))
+
+
 def approx_players_per_game(spark: SparkSession, root: str) -> DataFrame:
     return activity.approx_players_per_game(_t(spark, root, "unlocks"))
 

@@ -482,3 +482,24 @@ FROM s LEFT JOIN j ON j.console = s.console AND j.gameid = s.gameid
      AND j.day >= s.start_date - s.days AND j.day < s.start_date + s.days
 GROUP BY ALL
 """
+
+PRICE_AT_UNLOCK_DISTRIBUTION = f"""
+WITH t AS ({TUD}), pr AS ({SILVER_PRICES}), top AS (SELECT console, gameid, max(price) AS regular FROM pr GROUP BY ALL),
+j AS (SELECT t.console, t.day, pr.price, top.regular FROM t LEFT JOIN pr
+      ON pr.console = t.console AND pr.gameid = t.gameid AND pr.start_date <= t.day
+         AND (pr.end_date IS NULL OR t.day <= pr.end_date)
+      LEFT JOIN top ON top.console = t.console AND top.gameid = t.gameid
+      WHERE t.day IS NOT NULL)
+SELECT console, {MONTH.format('day')} AS month, count(*) AS unlocks, count(*) FILTER (price = regular) AS at_regular,
+       count(*) FILTER (price < regular) AS at_sale, count(*) FILTER (price IS NULL) AS unpriced
+FROM j GROUP BY ALL
+"""
+
+NEXT_GAME_FLOW = f"""
+WITH s AS (SELECT console, playerid, game, min(ts) AS ts FROM ({TU}) WHERE playerid IS NOT NULL AND ts IS NOT NULL GROUP BY ALL),
+n AS (SELECT console, game AS from_gameid, lead(game) OVER (PARTITION BY console, playerid ORDER BY ts, game) AS to_gameid FROM s),
+a AS (SELECT console, from_gameid, count(*) AS started FROM n GROUP BY ALL)
+SELECT n.console, n.from_gameid, n.to_gameid, count(*) AS players, count(*) / a.started AS share
+FROM n JOIN a ON a.console = n.console AND a.from_gameid = n.from_gameid
+WHERE n.to_gameid IS NOT NULL GROUP BY n.console, n.from_gameid, n.to_gameid, a.started
+"""

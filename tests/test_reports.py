@@ -21,6 +21,8 @@ CASES = {
     "player_churn": reports_sql.PLAYER_CHURN,
     "achievement_unlock_velocity": reports_sql.ACHIEVEMENT_UNLOCK_VELOCITY,
     "sale_response": reports_sql.SALE_RESPONSE,
+    "price_at_unlock_distribution": reports_sql.PRICE_AT_UNLOCK_DISTRIBUTION,
+    "next_game_flow": reports_sql.NEXT_GAME_FLOW,
     "game_completion": reports_sql.GAME_COMPLETION,
     "player_game_progress": reports_sql.PLAYER_GAME_PROGRESS,
     "country_activity": reports_sql.COUNTRY_ACTIVITY,
