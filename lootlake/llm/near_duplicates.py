@@ -13,7 +13,8 @@ Two documents are linked when their sets have a Jaccard similarity of at least
    joins a group of thousands of copies by as many pairs, not their square.
 4. The classes that have met are listed again, by the rarest shingles of their
    full sets.  There only members outside a list's largest component are
-   compared with the rest, so no link is lost and little is compared twice.
+   compared with the rest, and only if what each has in common with that
+   component's core leaves room for a link.  So no link is lost.
 5. Pairs are filtered by the similarity that the union of their sketches
    estimates, then verified on the full sets.
 """
@@ -25,7 +26,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.llm.common import least_shared, only_ids, store
@@ -38,8 +39,6 @@ PERCENT = 75
 #: Retained hashes a document.
 SKETCH = 64
 
-#: Pairs go on if their sketches estimate at least this; five standard errors below 0.75.
-LEAST_ESTIMATE = PERCENT / 100 - 5 * (0.75 * 0.25 / SKETCH) ** 0.5
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
@@ -94,11 +93,12 @@ def _rarest_values(classes: DataFrame) -> DataFrame:
 
 
 def _exact_lists(sets: DataFrame) -> DataFrame:
-    """(value, id, n, left): shingles under which two similar sets surely meet.
+    """(value, id, n, shared, left): shingles under which two similar sets surely meet.
 
     A set's shingles are ordered by frequency, rarest first; `left` is how many from this one
     on are in any other set.  It bounds what the set has in common with a set that it meets here
-    first, and entries that leave too little for any partner are not listed.
+    first, and entries that leave too little for any partner are not listed.  `shared` is how
+    many of all its shingles are in any other set.
     """
     shingles = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
     frequent = shingles.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1")
@@ -107,7 +107,7 @@ def _exact_lists(sets: DataFrame) -> DataFrame:
         .groupBy("id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("held_by", "value"))).alias("held"))
         .select("id", "n", F.size("held").alias("shared"), F.posexplode("held").alias("before", "held"))
-        .select("held.value", "id", "n", (F.col("shared") - F.col("before")).alias("left"))
+        .select("held.value", "id", "n", "shared", (F.col("shared") - F.col("before")).alias("left"))
         .where(F.col("left") * 100 >= F.col("n") * PERCENT)
     )
 
@@ -123,8 +123,22 @@ def _central_pairs(listed: DataFrame) -> DataFrame:
     )
 
 
-def _crossing_pairs(listed: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of members that no link joins yet, for each list with several components."""
+def _cores(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(component, core): the shingles that more than half of a component's members hold; `members` is (id, component)."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    held = members.join(sets, "id").select("component", F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("component", "shingle").agg(F.count("*").alias("held_by")).join(sizes, "component")
+    return counts.where("2 * held_by > size").groupBy("component").agg(F.collect_list("shingle").alias("core"))
+
+
+def _crossing_pairs(listed: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of members that no link joins yet, for each list with several components.
+
+    What two members have in common lies inside the core of the list's largest component or
+    outside it.  Inside, near copies lack few shingles of the core, so these `missing` ones tell
+    exactly how many they share; outside, it is at most the smaller `beyond`.  Only pairs with
+    room for a link leave the join.
+    """
     known = listed.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = known.groupBy("value", "component").agg(F.count("*").alias("members"))
     mixed = (
@@ -133,20 +147,48 @@ def _crossing_pairs(listed: DataFrame, components: DataFrame) -> DataFrame:
         .where("parts > 1")
         .select("value", F.col("largest.component").alias("largest"))
     )
-    members = known.join(mixed, "value")
+    members = store(known.join(mixed, "value"), "list-members")
+    largest = members.select(F.col("largest").alias("component")).distinct()
+    cores = store(_cores(known.select("id", "component").distinct().join(largest, "component"), sets), "component-cores")
+    missing = F.array_except("core", "shingles")
+    within = F.size("core") - F.size(missing)
+    held = (
+        members.select("id", "shared", "largest")
+        .distinct()
+        .join(cores.withColumnRenamed("component", "largest"), "largest")
+        .join(sets, "id")
+        .select(
+            "id",
+            "largest",
+            within.alias("within"),
+            F.greatest(F.lit(0), F.col("shared") - within).alias("beyond"),
+            F.when(F.size(missing) <= within, missing).alias("missing"),
+        )
+    )
+    members = store(members.join(store(held, "within-cores"), ["id", "largest"]), "bounded-members")
     outside = members.where("component != largest").select(
-        "value", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "left", "component")]
+        "value", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "left", "within", "beyond", "missing")]
     )
-    common = F.least("left", "other_left")  # at most; similar sets have percent / (100 + percent) of both sizes in common
+    both_missing = F.size(F.array_intersect("missing", "other_missing"))
+    inside = F.when(
+        F.col("missing").isNotNull() & F.col("other_missing").isNotNull(), F.col("within") - F.size("other_missing") + both_missing
+    ).otherwise(F.least("within", "other_within"))
+    # similar sets have percent / (100 + percent) of both sizes in common
+    room = lambda common: common * (100 + PERCENT) >= (F.col("n") + F.col("other_n")) * PERCENT
     return (
         members.join(outside, "value")
         .where("component != other_component and (component = largest or id < other_id)")
-        .where(common * (100 + PERCENT) >= (F.col("n") + F.col("other_n")) * PERCENT)
+        .where(room(F.least("left", "other_left")) & room(inside + F.least("beyond", "other_beyond")))
         .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
         .distinct()
     )
 
 
+def _least_shared_of(size: Column) -> Column:
+    """How many of `size` united sketch values similar sets share at least: all but one pair in 1e9 at exactly the limit."""
+    return F.element_at(F.array(*[F.lit(least_shared(k, PERCENT / 100)) for k in range(1, SKETCH + 1)]), size)
+
+
 def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
@@ -157,7 +199,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     both = with_both(pairs, classes, "sketch")
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-    likely = both.where(shared >= LEAST_ESTIMATE * F.size(union)).select("a", "b")
+    likely = both.where(shared >= _least_shared_of(F.size(union))).select("a", "b")
     full = with_both(likely, sets, "shingles")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     united = F.size("shingles_a") + F.size("shingles_b") - common
@@ -195,7 +237,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = store(only_ids(texts, compared, "id").mapInArrow(_set_rows, f"id {id_type}, shingles array<bigint>"), "shingle-sets")
     links = store(_linked(_central_pairs(listed), classes, sets), "central-links")
     components = store(_components(links), "central-components")
-    crossing = store(_linked(_crossing_pairs(store(_exact_lists(sets), "exact-lists"), components), classes, sets), "crossing-links")
+    exact = store(_exact_lists(sets), "exact-lists")
+    crossing = store(_linked(_crossing_pairs(exact, components, sets), classes, sets), "crossing-links")
     if not crossing.isEmpty():
         components = _components(links.union(crossing))
 
