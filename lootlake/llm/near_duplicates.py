@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.llm.common import least_shared, only_ids, store
+from lootlake.llm.common import least_shared, only_ids, small_side, store
 from lootlake.llm.shingle_sets import shingle_set
 from lootlake.operators.graph import connected_components
 
@@ -212,29 +212,27 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends.select("id").distinct(), ends, "id", "a")
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row (id, n_shingles, component_id, kept) for each row of `docs`.
+def _groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(row, n_shingles, first): `first` is the smallest row reachable over links.
 
-    n_shingles is the size of the text's shingle set, component_id the smallest id reachable
-    over links, kept whether that is the row's own.  Words are what white space separates, with
-    A-Z as lower case.  A text of one to four words has one shingle, its whole sequence.  Texts
-    without words have no shingles and no links.  Rows that share an id are one document with
-    several texts.  Rows without an id link with nothing and are kept.
+    A row is named by its id and a hash of its text, so different texts with one id stay apart.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    row_type = f"struct<id:{docs.schema[id_col].dataType.simpleString()},text:bigint>"
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("id"), text.alias("text"))
     sketched = store(
-        texts.mapInArrow(_sketch_rows, f"id {id_type}, n_shingles bigint, digest binary, sketch array<bigint>"), "sketches"
+        texts.mapInArrow(_sketch_rows, f"id {row_type}, n_shingles bigint, digest binary, sketch array<bigint>"), "sketches"
     )
     classes = store(
-        sketched.where("n_shingles > 0 and id is not null")
+        sketched.where("n_shingles > 0 and id.id is not null")
         .groupBy("digest")
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")),
         "text-classes",
     )
     listed = store(_rarest_values(classes), "listed-values")
     compared = store(listed.select("id").distinct(), "compared-ids")
-    sets = store(only_ids(texts, compared, "id").mapInArrow(_set_rows, f"id {id_type}, shingles array<bigint>"), "shingle-sets")
+    sets = only_ids(texts, compared, "id").dropDuplicates(["id"]).mapInArrow(_set_rows, f"id {row_type}, shingles array<bigint>")
+    sets = store(sets, "shingle-sets")
     links = store(_linked(_central_pairs(listed), classes, sets), "central-links")
     components = store(_components(links), "central-components")
     exact = store(_exact_lists(sets), "exact-lists")
@@ -243,21 +241,32 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         components = _components(links.union(crossing))
 
     members = classes.select("digest", F.col("id").alias("class_id"))
-    smallest = F.coalesce("component", "class_id", "id")
     return (
-        sketched.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("digest")).alias("digest"))
+        sketched.select("id", "n_shingles", F.when(F.col("id.id").isNotNull(), F.col("digest")).alias("digest"))
         .join(members, "digest", "left")
         .join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
-        .select(
-            F.col("id").alias(id_col),
-            "n_shingles",
-            smallest.alias("component_id"),
-            smallest.eqNullSafe(F.col("id")).alias("kept"),
-        )
+        .select(F.col("id").alias("row"), "n_shingles", F.coalesce("component", "class_id", "id").alias("first"))
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row (id, n_shingles, component_id, kept) for each row of `docs`.
+
+    n_shingles is the size of the text's shingle set, component_id the smallest id reachable
+    over links, kept whether the row is the one of its group that stays.  Words are what white
+    space separates, with A-Z as lower case.  A text of one to four words has one shingle, its
+    whole sequence.  Texts without words have no shingles and no links.  Different texts that
+    share an id are documents of their own; rows with the same id and text are one.  Rows
+    without an id link with nothing and are kept.
+    """
+    return _groups(docs, id_col, text_col).select(
+        F.col("row.id").alias(id_col), "n_shingles", F.col("first.id").alias("component_id"), F.col("first").eqNullSafe(F.col("row")).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` without the documents that near_duplicate_groups does not keep."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    return only_ids(docs, store(groups.where(~F.col("kept")).select(id_col).distinct(), "near-copies"), id_col, keep=False)
+    """`docs` without the rows that near_duplicate_groups does not keep."""
+    copies = _groups(docs, id_col, text_col).where(~F.col("first").eqNullSafe(F.col("row"))).select("row.id", "row.text").distinct()
+    copies = small_side(store(copies, "near-copies").toDF("_copy_id", "_copy_text"))
+    same = (docs[id_col] == copies["_copy_id"]) & (F.xxhash64(docs[text_col].cast("string")) == copies["_copy_text"])
+    return docs.join(copies, same, "left_anti")

@@ -108,13 +108,15 @@ def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, start, end, first_id): repeated spans in bytes of UTF-8, and a document that keeps text of each.
+    """(id, text_hash, start, end, first_id): repeated spans in bytes of UTF-8, and a document that keeps text of each.
 
     Repeated passages that overlap or touch are one span, also if they stand in different documents.
-    Rows that share an id are one document.  Rows without an id or text take no part.
+    Different texts that share an id are told apart by text_hash; rows with the same id and text
+    are one document.  Rows without an id or text take no part.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, F.col(text_col).cast("binary"))
+    id_type = f"struct<id:{docs.schema[id_col].dataType.simpleString()},text:bigint>"
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(row.alias("id"), F.col(text_col).cast("binary"))
     digests = texts.mapInArrow(lambda batches: (b.select(["digest"]) for b in _window_rows(batches)), "digest bigint")
     repeated = store(digests.groupBy("digest").count().where("count > 1").select("digest"), "repeated-windows")
     found = texts.mapInArrow(_window_rows, f"id {id_type}, start bigint, end bigint, digest bigint")
@@ -125,13 +127,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     in_text = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        copies.select("id", "start", "end", F.col("first.id").alias("first_id"))
+        copies.select("id", "start", "end", F.col("first.id.id").alias("first_id"))
         .distinct()
         .withColumn("opens", F.coalesce(reached < F.col("start"), F.lit(True)).cast("int"))
         .withColumn("span", F.sum("opens").over(in_text))
         .groupBy("id", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"))
-        .drop("span")
+        .select("id.id", F.col("id.text").alias("text_hash"), "start", "end", "first_id")
     )
 
 
@@ -141,9 +143,9 @@ def trimmed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     removed lists the spans in order, as repeated_spans has them.  Documents without such spans
     are in no row.
     """
-    spans = repeated_spans(docs, id_col, text_col).groupBy("id")
+    spans = repeated_spans(docs, id_col, text_col).groupBy("id", "text_hash")
     removed = store(spans.agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_id"))).alias("removed")), "spans-to-cut")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
 
     def rest(data: Column) -> Column:
         starts = F.concat(F.array(F.lit(0).cast("long")), F.col("removed.end"))
@@ -151,6 +153,6 @@ def trimmed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         part = lambda a, b: F.decode(F.substring(data, (a + 1).cast("int"), (b - a).cast("int")), "UTF-8")
         return F.array_join(F.zip_with(starts, ends, part), "")
 
-    return texts.join(small_side(removed), "id").select(
+    return texts.join(small_side(removed), ["id", "text_hash"]).select(
         F.col("id").alias(id_col), let(F.col("text").cast("binary"), rest).alias(text_col), "removed"
     )

@@ -73,6 +73,40 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert len({g for g in group[10:72]}) < 62  # the near copies do form groups
 
 
+def test_different_texts_with_one_id_are_kept_apart(spark):
+    rng = random.Random(13)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, edited(rng, b, 1)), (3, c), (3, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert Counter(left) == Counter([(1, a), (2, b), (3, c), (3, c), (None, a)])
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in groups) == Counter([(1, 1), (2, 1), (2, 2), (3, 2), (3, 3), (3, 3), (None, None)])
+
+    own = prose(rng, 120)
+    docs = spark.createDataFrame([(1, f"{c} {a}"), (2, f"{b} {a}"), (2, own)], "doc_id long, text string")
+    trimmed = substring_chunks.trimmed_documents(docs).collect()
+    assert [r["doc_id"] for r in trimmed] == [2] and trimmed[0]["text"].startswith(b)
+
+
+def test_near_copies_give_few_candidates(spark, monkeypatch):
+    """Copies that differ from the original by about as much as links allow: pairs stay in proportion to the copies."""
+    rng, counts = random.Random(14), []
+    compare = near_duplicates._linked
+
+    def counted(pairs, classes, sets):
+        counts[-1] += pairs.count()
+        return compare(pairs, classes, sets)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    base = prose(rng, 150)
+    copies = [edited(rng, base, rng.randrange(1, 7)) for _ in range(800)]
+    for n in (400, 800):
+        counts.append(0)
+        near_duplicates.near_duplicate_groups(table(spark, copies[:n])).count()
+    assert counts[1] < 2.6 * counts[0]
+
+
 def test_text_counts_equal_python(spark, texts):
     rows = quality_cascade.with_text_counts(table(spark, texts)).collect()
     for row in rows:
