@@ -87,6 +87,45 @@ def sale_episodes(ranges: DataFrame) -> DataFrame:
     )
 
 
+def game_price_index(ranges: DataFrame) -> DataFrame:
+    """Monthly price index per console, 100 in its first month, that newly listed games don't move.
+
+    Prices are those in force on the first day of a month.  The index follows the sum over the
+    games that have a price both then and a month before; if their earlier sum is 0, it stays.
+    Each console gets every month up to that of its latest price change.
+    """
+    month = lambda day: F.trunc(day, "month")
+    first_of = F.when(F.col("start_date") == month("start_date"), F.col("start_date")).otherwise(F.add_months(month("start_date"), 1))
+    last = ranges.groupBy("console").agg(month(F.max("start_date")).alias("last_month"))
+    every = lambda start, end: F.explode(F.when(F.col(start) <= F.col(end), F.sequence(start, end, F.expr("interval 1 month"))))
+    priced = (
+        ranges.join(last, "console")
+        .select("console", "unique_gameid", "price", first_of.alias("from"), F.least(month("end_date"), "last_month").alias("to"))
+        .select("console", "unique_gameid", "price", every("from", "to").alias("month"))
+    )
+    # A game has one price a month at most, so its window is as long as its history.
+    by_game = Window.partitionBy("console", "unique_gameid").orderBy("month")
+    earlier = F.when(F.lag("month").over(by_game) == F.add_months("month", -1), F.lag("price").over(by_game))
+    sums = (
+        priced.withColumn("earlier", earlier)
+        .groupBy("console", "month")
+        .agg(
+            F.count("earlier").alias("games"),
+            F.sum(F.when(F.col("earlier").isNotNull(), F.col("price"))).cast("double").alias("now"),
+            F.sum("earlier").cast("double").alias("before"),
+        )
+    )
+    months = sums.join(last, "console").groupBy("console").agg(F.min("month").alias("first_month"), F.first("last_month").alias("last_month"))
+    steps = months.select("console", every("first_month", "last_month").alias("month")).join(sums, ["console", "month"], "left")
+    change = F.when(F.col("before") > 0, F.col("now") / F.col("before")).otherwise(1.0)
+    so_far = Window.partitionBy("console").orderBy("month")
+    # A product with zeros in it: once all compared prices are 0, the index is 0 from then on.
+    product = F.when(F.min("change").over(so_far) > 0, F.exp(F.sum(F.when(F.col("change") > 0, F.ln("change"))).over(so_far))).otherwise(0.0)
+    return steps.withColumn("change", change).select(
+        "console", "month", F.coalesce("games", F.lit(0)).alias("games"), (100 * product).alias("price_index")
+    )
+
+
 def current_price_catalog(ranges: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The range in force on `as_of` for each game that has one."""
     day = F.lit(as_of)

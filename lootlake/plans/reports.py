@@ -155,6 +155,10 @@ def sale_episodes(spark: SparkSession, root: str) -> DataFrame:
     return catalog.sale_episodes(_ranges(spark, root))
 
 
+def game_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.game_price_index(_ranges(spark, root))
+
+
 def current_price_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog.current_price_catalog(_ranges(spark, root))
 

@@ -297,6 +297,26 @@ SELECT unique_gameid, console, start_date, price, previous_price,
 FROM w WHERE price < previous_price
 """
 
+GAME_PRICE_INDEX = f"""
+WITH RECURSIVE r AS ({SILVER_PRICES}),
+last AS (SELECT console, {MONTH.format('max(start_date)')} AS last_month FROM r GROUP BY ALL),
+days AS (SELECT console, CAST(unnest(generate_series(
+             (SELECT date_trunc('month', min(start_date)) FROM r), last_month, INTERVAL 1 MONTH)) AS DATE) AS month FROM last),
+p AS (SELECT d.console, d.month, r.unique_gameid, r.price FROM days d JOIN r
+      ON r.console = d.console AND r.start_date <= d.month AND (r.end_date IS NULL OR r.end_date >= d.month)),
+m AS (SELECT d.console, d.month, count(b.price) AS games, CAST(sum(a.price) FILTER (b.price IS NOT NULL) AS DOUBLE) AS now_sum,
+             CAST(sum(b.price) AS DOUBLE) AS before_sum
+      FROM days d LEFT JOIN p a ON a.console = d.console AND a.month = d.month
+      LEFT JOIN p b ON b.unique_gameid = a.unique_gameid AND b.console = a.console AND b.month = a.month - INTERVAL 1 MONTH
+      WHERE d.month >= (SELECT min(month) FROM p WHERE p.console = d.console) GROUP BY ALL),
+i AS (SELECT console, month, games, CAST(100 AS DOUBLE) AS price_index FROM m
+      WHERE month = (SELECT min(month) FROM p WHERE p.console = m.console)
+      UNION ALL
+      SELECT m.console, m.month, m.games, CASE WHEN m.before_sum > 0 THEN i.price_index * m.now_sum / m.before_sum ELSE i.price_index END
+      FROM i JOIN m ON m.console = i.console AND m.month = i.month + INTERVAL 1 MONTH)
+SELECT * FROM i
+"""
+
 CURRENT_PRICE_CATALOG = CATALOG
 
 LIBRARY_VALUE = f"""

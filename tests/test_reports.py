@@ -34,6 +34,7 @@ CASES = {
     "cross_platform_titles": reports_sql.CROSS_PLATFORM_TITLES,
     "price_change_stats": reports_sql.PRICE_CHANGE_STATS,
     "sale_episodes": reports_sql.SALE_EPISODES,
+    "game_price_index": reports_sql.GAME_PRICE_INDEX,
     "current_price_catalog": reports_sql.CURRENT_PRICE_CATALOG,
     "library_value": reports_sql.LIBRARY_VALUE,
     "library_size_histogram": reports_sql.LIBRARY_SIZE_HISTOGRAM,
