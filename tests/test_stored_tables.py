@@ -49,6 +49,11 @@ def test_a_reader_keeps_its_version_while_a_table_is_rewritten(spark, scratch):
     assert table.read().count() == 3 and len([f for f in os.listdir(table.base) if f.startswith("v-")]) == 1
 
 
+def test_a_new_schema_lies_where_its_tables_do(spark, scratch):
+    VersionedTable(spark, "placed.numbers", os.path.join(scratch, "placed", "numbers")).write(spark.range(1))
+    assert spark.catalog.getDatabase("placed").locationUri.endswith(os.path.join(scratch, "placed"))
+
+
 def test_versions_of_an_earlier_run_are_not_removed(spark, scratch):
     table = VersionedTable(spark, "bronze.kept", os.path.join(scratch, "t"))
     spark.range(1).write.parquet(f"{table.base}/v-earlier")
