@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootlake.operators.spread import spread
 from lootlake.plans.activity import typed_unlocks
 
 #: Days without an unlock after which a player counts as gone; also the days between the dates looked at.
@@ -36,7 +37,7 @@ def player_histories(unlocks: DataFrame) -> DataFrame:
     days = typed_unlocks(unlocks).where("playerid is not null and day is not null").select("console", "playerid", "day").distinct()
     ends = days.groupBy("console").agg(F.date_sub(F.max("day"), GONE).alias("cutoff"))
     back = F.explode(F.sequence(F.lit(0), F.lit(EARLIER))).alias("back")
-    looked = days.join(ends, "console").select("console", "playerid", "day", "cutoff", back).withColumn("at", F.date_sub("cutoff", GONE * F.col("back")))
+    looked = spread(days, "console", "playerid").join(F.broadcast(ends), "console").select("console", "playerid", "day", "cutoff", back).withColumn("at", F.date_sub("cutoff", GONE * F.col("back")))
     before = F.col("day") <= F.col("at")
     seen = (
         looked.where(F.col("day") <= F.date_add("at", GONE))
@@ -63,7 +64,7 @@ def churn_risk_scores(unlocks: DataFrame) -> DataFrame:
     steps = [F.round(F.col(c) / STEP).alias(c) for c in FEATURES]
     # The steps bound the rows, and their order makes the fit the same whatever tasks they came from.
     counted = histories.where("back > 0").groupBy(*steps, F.col("churned").cast("double").alias("label")).agg(F.count("*").cast("double").alias("n"))
-    samples = counted.coalesce(1).sortWithinPartitions(*FEATURES, "label").select(*[(F.col(c) * STEP).alias(c) for c in FEATURES], "label", "n")
+    samples = counted.repartition(1).sortWithinPartitions(*FEATURES, "label").select(*[(F.col(c) * STEP).alias(c) for c in FEATURES], "label", "n").checkpoint()
     current = histories.where("back = 0")
     if samples.isEmpty():
         return current.select("console", "playerid", F.lit(0.5).alias("churn_risk"), "churned")
