@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from lootlake.plans import reports, warehouse
+from lootlake.plans import churn, ownership, reports, warehouse
+from lootlake.sources.feeds import read_table
 
 QUERIES = {
     "prices": lambda spark, root: warehouse.FeedWarehouse(spark, root).prices,
@@ -82,3 +83,27 @@ def test_hot_keys_of_the_fact_are_split(spark, data_dir):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert plan.count("SortMergeJoin(skew=true)") == 3  # games, achievements and players; prices are joined by day
+
+
+def test_recommendations_broadcast_no_exploded_libraries(spark, data_dir):
+    """Spark takes exploded lists for as small as the lists, so a broadcast right above an explode may be of any size."""
+    lines = reports.game_recommendations(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString().splitlines()
+    node = re.compile(r"^[ :]*(?:\+- )?(?:\*\(\d+\) )?")
+    for k, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = next(text for text in lines[k + 1 :] if re.match(r"Exchange|Generate|FileScan", text[node.match(text).end() :]))
+            assert "Generate explode" not in below
+
+
+GROWING = {
+    "churn_risk_scores": lambda spark, root: churn.player_histories(spark.read.parquet(f"{root}/unlocks.parquet")),
+    "player_segments": lambda spark, root: ownership.player_features(
+        spark.read.parquet(f"{root}/unlocks.parquet"), read_table(spark, root, "libraries", ordered=True)
+    ),
+    **{name: getattr(reports, name) for name in ("unlock_streaks", "player_sessions", "player_game_progress", "library_value")},
+}
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_growing_rows_are_dealt_to_all_partitions(spark, data_dir, name):
+    assert "REPARTITION_BY_NUM" in GROWING[name](spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
