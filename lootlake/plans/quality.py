@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions import day_of, parse_id_list, whole_number
-from lootlake.session import checkpoint_dir
+from lootlake.session import stored
 
 # Key columns of each feed, as raw text.
 FEED_KEYS = {
@@ -133,37 +133,24 @@ QUARANTINE_REASONS = (
 )
 
 
-def quarantine_unlocks(
-    unlocks: DataFrame, achievements: DataFrame, players: DataFrame, order: str = "_order"
-) -> tuple[DataFrame, DataFrame]:
+def quarantine_unlocks(unlocks: DataFrame, achievements: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split unlock rows into (passing, failing); failing rows carry their first failing reason.
 
-    `unlocks` carries its delivery order in `order`.  A row is a duplicate when
-    an identical row (NULLs equal) was delivered earlier: the earliest order
-    of each distinct row is found with an aggregate and joined back, so a
-    large group of copies never lands in one window.
+    Identical rows (NULLs equal) pass or fail together, except that only the first one can pass; the
+    others are duplicates.  So each different row is checked once, with its number of copies.
     """
     raw = ["source", "playerid", "achievementid", "date_acquired"]
-    first = unlocks.groupBy(*raw).agg(F.min(order).alias("_first")).select(
-        *[F.col(c).alias(f"_k_{c}") for c in raw], "_first"
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in raw]
-    with_first = unlocks.join(first, cond).select(*raw, order, "_first")
-
-    known_ach = achievements.select("source", F.col("achievementid").alias("_a")).distinct().withColumn(
-        "_known_ach", F.lit(True)
-    )
+    known_ach = achievements.select("source", "achievementid", F.lit(True).alias("_known_ach")).distinct()
     known_players = (
-        players.select("source", whole_number("playerid").alias("_p"))
+        players.select("source", whole_number("playerid").alias("_p"), F.lit(True).alias("_known_player"))
         .where(F.col("_p").isNotNull())
         .distinct()
-        .withColumn("_known_player", F.lit(True))
     )
-    pid = whole_number("playerid")
     checked = (
-        with_first.withColumn("_p", pid)
-        .withColumn("_a", F.col("achievementid"))
-        .join(known_ach, ["source", "_a"], "left")
+        unlocks.groupBy(*raw)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("_p", whole_number("playerid"))
+        .join(known_ach, ["source", "achievementid"], "left")
         .join(known_players, ["source", "_p"], "left")
     )
     reason = (
@@ -172,11 +159,10 @@ def quarantine_unlocks(
         .when(day_of("date_acquired").isNull(), "bad_date")
         .when(F.col("_known_ach").isNull(), "unknown_achievement")
         .when(F.col("_known_player").isNull(), "unknown_player")
-        .when(F.col(order) > F.col("_first"), "duplicate")
     )
     # Both outputs come from one evaluation of the checks.
-    checkpoint_dir(unlocks.sparkSession)
-    tagged = checked.withColumn("reason", reason).checkpoint()
+    tagged = stored(checked.select(*raw, "copies", reason.alias("reason")))
     passing = tagged.where(F.col("reason").isNull()).select(*raw)
-    failing = tagged.where(F.col("reason").isNotNull()).select(*raw, "reason")
-    return passing, failing
+    failing = tagged.withColumn("failed", F.col("copies") - F.when(F.col("reason").isNull(), 1).otherwise(0)).where("failed > 0")
+    each = failing.withColumn("_copy", F.explode(F.sequence(F.lit(1), "failed")))
+    return passing, each.select(*raw, F.coalesce("reason", F.lit("duplicate")).alias("reason"))
