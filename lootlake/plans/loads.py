@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lootlake.functions import day_of
 from lootlake.operators.history import latest_by_key
 from lootlake.plans.silver import clean_players, clean_unlocks
-from lootlake.session import checkpoint_dir
 from lootlake.sources.incremental import BatchStore, merge_by_key, new_rows
 from lootlake.sources.versions import VersionedTable
 
@@ -31,10 +30,7 @@ def load_unlock_batch(store: BatchStore, batch_id: int, batch: DataFrame) -> boo
     """Append the not-yet-loaded rows of `batch` as batch `batch_id`; False if already loaded."""
     if batch_id <= store.last_committed():
         return False
-    checkpoint_dir(batch.sparkSession)
-    fresh = new_rows(with_unlock_month(batch), store, RAW_UNLOCK_COLUMNS, "month")
-    # Cut the lineage: the rows to write must not depend on the folder being written.
-    return store.write(batch_id, fresh.checkpoint(), by="month")
+    return store.write(batch_id, new_rows(with_unlock_month(batch), store, RAW_UNLOCK_COLUMNS, "month"), by="month")
 
 
 def loaded_unlocks(store: BatchStore) -> DataFrame:

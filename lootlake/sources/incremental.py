@@ -139,13 +139,16 @@ def new_rows(batch: DataFrame, store: BatchStore, columns: list[str], within: st
     value.  Only stored rows with a value that the batch has are looked at; with
     the store written by that column, the others aren't read.
     """
-    fresh = batch.dropDuplicates(columns)
     seen = store.rows()
     if seen is None:
-        return fresh
+        return batch.dropDuplicates(columns)
     present = [r[0] for r in batch.select(within).distinct().collect()]
     known = F.col(within).isin([v for v in present if v is not None])
     seen = seen.where(known | F.col(within).isNull() if None in present else known)
-    seen = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in columns])
-    cond = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in columns]
-    return fresh.join(seen, cond, "left_anti")
+    # One grouping finds repeats inside the batch and those of stored rows; a join would shuffle the batch twice.
+    both = batch.withColumn("_seen", F.lit(False)).unionByName(
+        seen.select(*columns, within, F.lit(True).alias("_seen")), allowMissingColumns=True
+    )
+    others = [F.first(c).alias(c) for c in batch.columns if c not in (*columns, within)]
+    fresh = both.groupBy(*columns, within).agg(F.max("_seen").alias("_seen"), *others).where(~F.col("_seen"))
+    return fresh.select(*batch.columns)
