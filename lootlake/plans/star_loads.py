@@ -15,6 +15,7 @@ from lootlake.functions import day_of, prefix_before, source_key
 from lootlake.operators.dense_key import with_dense_key
 from lootlake.plans.layers import Warehouse
 from lootlake.plans.loads import RAW_UNLOCK_COLUMNS, with_unlock_month
+from lootlake.session import stored
 from lootlake.sources.incremental import BATCH_COLUMN, BatchStore, new_rows
 
 #: Feed and id column of each dimension's members, its key table and its key.
@@ -32,16 +33,16 @@ def add_members(wh: Warehouse, feed: str, delivered: DataFrame) -> DataFrame:
     Ids compare as text after trimming spaces.  New keys follow the last one, in code-point order of `<id>-<source>`.
     """
     id_column, table, key = MEMBERS[feed]
-    stored = wh.stored("gold", table)
+    keys = wh.stored("gold", table)
     members = delivered.select(F.col("source").alias("console"), F.trim(id_column).alias("id")).where("id is not null").distinct()
-    if not stored.exists():
-        return stored.write(with_dense_key(members, [source_key("id", "console")], key))
-    known = stored.read()
-    new = members.join(known, ["console", "id"], "left_anti").checkpoint()
+    if not keys.exists():
+        return keys.write(with_dense_key(members, [source_key("id", "console")], key))
+    known = keys.read()
+    new = members.join(known, ["console", "id"], "left_anti").transform(stored)
     if new.isEmpty():
         return known
     last = known.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    return stored.write(known.unionByName(with_dense_key(new, [source_key("id", "console")], key).withColumn(key, F.col(key) + last)))
+    return keys.write(known.unionByName(with_dense_key(new, [source_key("id", "console")], key).withColumn(key, F.col(key) + last)))
 
 
 def member_ids() -> dict[str, Column]:
@@ -76,8 +77,7 @@ class StarLoads:
             members = keys[key].select(F.col("console").alias("source"), F.col("id").alias("_id"), key)
             facts = facts.withColumn("_id", member).join(members, ["source", "_id"], "left").drop("_id")
             missing |= F.col(key).isNull() & member.isNotNull()
-        # The rows to write must not depend on the folder that they are written to.
-        return self.store.write(delivery, facts.withColumn("incomplete", missing).checkpoint(), by="month")
+        return self.store.write(delivery, facts.withColumn("incomplete", missing), by="month")
 
     def _incomplete(self) -> DataFrame | None:
         """Facts that lack a member; each load writes all of them anew, so the last one's count."""
