@@ -10,7 +10,7 @@ from lootlake.functions import day_of, whole_number
 from lootlake.operators.history import validity_ranges
 from lootlake.plans.loads import RAW_UNLOCK_COLUMNS, load_unlock_batch, loaded_unlocks, with_unlock_month
 from lootlake.plans.silver import price_observations, price_ranges_columns
-from lootlake.session import checkpoint_dir
+from lootlake.session import stored
 from lootlake.sources.incremental import BatchStore, new_rows
 
 RANGE_BUCKETS = 64
@@ -73,9 +73,8 @@ def count_daily_unlocks(stream: DataFrame, store_path: str, checkpoint: str, ava
         batch_id = int(batch_id)
         if batch_id <= rows.last_committed():
             return
-        checkpoint_dir(spark)
         dated = with_unlock_month(batch).where(F.col("month").isNotNull())
-        fresh = new_rows(dated, rows, RAW_UNLOCK_COLUMNS, "month").checkpoint()
+        fresh = new_rows(dated, rows, RAW_UNLOCK_COLUMNS, "month").transform(stored)
         counted = (
             fresh.select(
                 F.col("source").alias("console"),
@@ -127,13 +126,13 @@ def maintain_price_ranges(
         batch_id = int(batch_id)
         if batch_id <= observations.last_committed():
             return
-        checkpoint_dir(spark)
-        obs = price_observations(batch).withColumn("bucket", bucket).checkpoint()
+        obs = stored(price_observations(batch).withColumn("bucket", bucket))
         touched = [r[0] for r in obs.select("bucket").distinct().collect()]
         if touched:
-            stored = observations.rows()
-            history = obs if stored is None else stored.drop("batch_id").unionByName(obs)
-            history = history.where(F.col("bucket").isin(touched))
+            earlier = observations.rows()
+            history = obs if earlier is None else earlier.drop("batch_id").unionByName(obs)
+            # All rows of a bucket go to one task, which writes one file for it.
+            history = history.where(F.col("bucket").isin(touched)).repartition("bucket")
             ranges = validity_ranges(
                 history, ["bucket", "console", "gameid"], "day", "price", tiebreak=["_at"]
             )
@@ -144,7 +143,7 @@ def maintain_price_ranges(
                 .partitionBy("bucket")
                 .parquet(ranges_path)
             )
-        observations.write(batch_id, obs, by="bucket")
+        observations.write(batch_id, obs.repartition("bucket"), by="bucket")
 
     return _run(stream, sink, checkpoint, available_now)
 
