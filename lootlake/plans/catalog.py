@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlake.operators.history import as_of_join
+from lootlake.operators.spread import spread
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 # Any Unicode white space or separator, for title normalisation.
@@ -99,7 +100,7 @@ def game_price_index(ranges: DataFrame) -> DataFrame:
     last = ranges.groupBy("console").agg(month(F.max("start_date")).alias("last_month"))
     every = lambda start, end: F.explode(F.when(F.col(start) <= F.col(end), F.sequence(start, end, F.expr("interval 1 month"))))
     priced = (
-        ranges.join(last, "console")
+        spread(ranges.join(last, "console"), "console", "unique_gameid")
         .select("console", "unique_gameid", "price", first_of.alias("from"), F.least(month("end_date"), "last_month").alias("to"))
         .select("console", "unique_gameid", "price", every("from", "to").alias("month"))
     )
