@@ -22,6 +22,8 @@ from lootlake.operators.history import latest_by_key
 from lootlake.sources.versions import VersionedTable
 
 BATCH_COLUMN = "batch_id"
+#: Parts into which the new rows with one value of the store's column are cut.
+SLICES = 8
 
 
 def append_by_name(df: DataFrame, name: str, allow_new_columns: bool = False) -> None:
@@ -139,16 +141,16 @@ def new_rows(batch: DataFrame, store: BatchStore, columns: list[str], within: st
     value.  Only stored rows with a value that the batch has are looked at; with
     the store written by that column, the others aren't read.
     """
+    both = batch.withColumn("_seen", F.lit(False))
     seen = store.rows()
-    if seen is None:
-        return batch.dropDuplicates(columns)
-    present = [r[0] for r in batch.select(within).distinct().collect()]
-    known = F.col(within).isin([v for v in present if v is not None])
-    seen = seen.where(known | F.col(within).isNull() if None in present else known)
+    if seen is not None:
+        present = [r[0] for r in batch.select(within).distinct().collect()]
+        known = F.col(within).isin([v for v in present if v is not None])
+        seen = seen.where(known | F.col(within).isNull() if None in present else known)
+        both = both.unionByName(seen.select(*columns, within, F.lit(True).alias("_seen")), allowMissingColumns=True)
     # One grouping finds repeats inside the batch and those of stored rows; a join would shuffle the batch twice.
-    both = batch.withColumn("_seen", F.lit(False)).unionByName(
-        seen.select(*columns, within, F.lit(True).alias("_seen")), allowMissingColumns=True
-    )
+    # It leaves each slice of a value in one task, so the store gets as many files for a value as it has slices, not one for each task.
+    sliced = both.withColumn("_slice", F.pmod(F.xxhash64(*columns), F.lit(SLICES))).repartition(within, "_slice")
     others = [F.first(c).alias(c) for c in batch.columns if c not in (*columns, within)]
-    fresh = both.groupBy(*columns, within).agg(F.max("_seen").alias("_seen"), *others).where(~F.col("_seen"))
+    fresh = sliced.groupBy(*columns, within, "_slice").agg(F.max("_seen").alias("_seen"), *others).where(~F.col("_seen"))
     return fresh.select(*batch.columns)
