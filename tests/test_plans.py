@@ -111,3 +111,8 @@ GROWING = {
 @pytest.mark.parametrize("name", GROWING)
 def test_growing_rows_are_dealt_to_all_partitions(spark, data_dir, name):
     assert "REPARTITION_BY_NUM" in GROWING[name](spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_days_and_games_of_a_player_are_counted_without_copies_of_the_rows(spark, data_dir):
+    features = GROWING["player_segments"](spark, f"{data_dir}/sf0.001")
+    assert "Expand" not in features._jdf.queryExecution().executedPlan().toString()
