@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 
@@ -185,3 +186,19 @@ def test_damaged_records_are_set_aside(spark, scratch, multiline):
     sound = read_sources(spark, scratch, "f.csv", multiline=multiline, sound_only=True)
     assert sound.count() == 6 and sound.select("source_folder").distinct().count() == 2
     assert {(r["id"], r["txt"], r["n"]) for r in sound.collect()} == {("1", "a", "2"), ("4", "x,y", None), (None, None, None)}
+
+
+def test_tables_of_a_layer_are_written_at_the_same_time(spark, scratch):
+    class Meeting(layers.Warehouse):
+        """Each write waits until all six have begun."""
+
+        begun = threading.Barrier(6)
+
+        def write(self, layer, table, df):
+            self.begun.wait(timeout=60)
+            return super().write(layer, table, df)
+
+    wh = Meeting(spark, os.path.join(scratch, "lake"), "met_bronze", "met_silver", "met_gold")
+    counts = {r.table_name: r.row_count for r in layers.bronze_load(spark, write_feeds(scratch), wh).collect()}
+    assert counts == {table: wh.table("bronze", table).count() for table in layers.BRONZE_FEED_BY_TABLE}
+    assert len(layers.silver_load(spark, wh).collect()) == 6
