@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lootlake.operators.history import latest_by_key
 from lootlake.sources.versions import VersionedTable
@@ -123,6 +124,12 @@ class BatchStore:
         """
         if batch_id <= self.last_committed():
             return False
+        self.prepare(batch_id, rows, by)
+        self.commit(batch_id)
+        return True
+
+    def prepare(self, batch_id: int, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Write `rows` as batch `batch_id`, which stays invisible until `commit`, and return them as stored."""
         (
             rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
             .write.mode("overwrite")
@@ -130,8 +137,12 @@ class BatchStore:
             .partitionBy(BATCH_COLUMN, *([by] if by else []))
             .parquet(self.data_path)
         )
+        schema = StructType([*rows.schema, StructField(BATCH_COLUMN, IntegerType())])
+        return self.spark.read.schema(schema).parquet(self.data_path).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+
+    def commit(self, batch_id: int) -> None:
+        """Make a prepared batch visible."""
         self.spark.range(1).select(F.lit(batch_id).alias(BATCH_COLUMN)).write.mode("append").parquet(self.commit_path)
-        return True
 
 
 def new_rows(batch: DataFrame, store: BatchStore, columns: list[str], within: str) -> DataFrame:

@@ -74,7 +74,7 @@ def count_daily_unlocks(stream: DataFrame, store_path: str, checkpoint: str, ava
         if batch_id <= rows.last_committed():
             return
         dated = with_unlock_month(batch).where(F.col("month").isNotNull())
-        fresh = new_rows(dated, rows, RAW_UNLOCK_COLUMNS, "month").transform(stored)
+        fresh = rows.prepare(batch_id, new_rows(dated, rows, RAW_UNLOCK_COLUMNS, "month"), by="month")
         counted = (
             fresh.select(
                 F.col("source").alias("console"),
@@ -85,7 +85,7 @@ def count_daily_unlocks(stream: DataFrame, store_path: str, checkpoint: str, ava
             .agg(F.count(F.lit(1)).alias("unlocks"))
         )
         partials.write(batch_id, counted)
-        rows.write(batch_id, fresh, by="month")
+        rows.commit(batch_id)
 
     return _run(stream, sink, checkpoint, available_now)
 

@@ -33,3 +33,14 @@ def test_a_month_gets_no_file_for_each_task(spark, scratch):
             spark.conf.set(k, v)
     files = [f for f in os.listdir(os.path.join(scratch, "store/data/batch_id=0/month=2024-01")) if f.endswith(".parquet")]
     assert 1 <= len(files) <= SLICES
+
+
+def test_a_prepared_batch_is_invisible_until_it_is_committed(spark, scratch):
+    store = BatchStore(spark, os.path.join(scratch, "prepared"))
+    rows = spark.createDataFrame([("a", "2024-01"), ("b", "2024-02")], "v string, month string")
+    for _ in range(2):  # the second time is a retry after a stop
+        assert sorted(map(tuple, store.prepare(0, rows, by="month").collect())) == [("a", "2024-01"), ("b", "2024-02")]
+        assert store.rows() is None
+    store.commit(0)
+    assert store.rows().count() == 2
+    assert store.prepare(1, rows.limit(0), by="month").count() == 0
